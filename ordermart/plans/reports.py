@@ -335,8 +335,8 @@ def cohort_retention(lines: DataFrame) -> DataFrame:
     """Customers by month of first order and how many order again k months later."""
     months = lines.select("CustomerID", F.trunc("OrderDate", "month").alias("_m")).distinct()
     first = months.groupBy("CustomerID").agg(F.min("_m").alias("_cohort"))
-    offsets = months.join(first, months.CustomerID.eqNullSafe(first.CustomerID)).select(
-        months.CustomerID, "_cohort",
+    offsets = months.join(first, "CustomerID").select(
+        "CustomerID", "_cohort",
         F.months_between("_m", "_cohort").cast("int").alias("k"),
     )
     active = offsets.groupBy("_cohort", "k").agg(F.count(F.lit(1)).alias("active"))
