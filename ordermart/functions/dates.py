@@ -27,4 +27,4 @@ def date_parts(date: Column) -> dict:
 
 def parse_survey_date(text: Column) -> Column:
     """A 'yyyy-MM-dd' date with one optional trailing 'Z'; impossible dates give NULL."""
-    return F.try_to_date(F.regexp_replace(text, F.lit("Z$"), F.lit("")), F.lit("yyyy-MM-dd"))
+    return F.try_to_date(F.regexp_replace(text, F.lit("Z$"), F.lit("")), "yyyy-MM-dd")
