@@ -1,6 +1,6 @@
 -- Each customer's latest e-mail promotion code and its label (DuckDB).
 WITH latest AS (
-    SELECT CustomerID, arg_max(EmailPromotion, (batch_id, extract_seq)) AS EmailPromotion
+    SELECT CustomerID, arg_max_null(EmailPromotion, (batch_id, extract_seq)) AS EmailPromotion
     FROM order_extract GROUP BY CustomerID
 )
 SELECT CustomerID, EmailPromotion,

@@ -1,6 +1,6 @@
 -- Each customer's latest person type, encoded and labelled (DuckDB).
 WITH latest AS (
-    SELECT CustomerID, arg_max(PersonType, (batch_id, extract_seq)) AS RawPersonType
+    SELECT CustomerID, arg_max_null(PersonType, (batch_id, extract_seq)) AS RawPersonType
     FROM order_extract GROUP BY CustomerID
 ), coded AS (
     SELECT CustomerID, RawPersonType,
