@@ -8,27 +8,27 @@ Spark's dynamic partition overwrite.  Untouched blocks are never read.
 One ingest applies every landed run that the applied-runs log lacks:
 
 1. merge the pending rows with the bronze rows of the blocks they touch,
-   keeping per line key the highest (batch_id, extract_seq);
-2. write the merged blocks to a staging folder;
-3. replace those blocks in bronze from the staging copy;
-4. record the runs in the log (``_runs`` inside the table folder, which
+   keeping per line key the highest (batch_id, extract_seq), and write the
+   merged blocks to a staging folder;
+2. replace those blocks in bronze from the staging copy
+   (:func:`ordermart.sources.tables.merge_keyed` does both);
+3. record the runs in the log (``_runs`` inside the table folder, which
    table readers skip).
 
 The merge keeps the highest version whichever side it is on, so it is
 commutative and idempotent: applying runs one at a time, all at once, again,
 or after a stop between any two steps gives the same rows.  A complete
 staging copy left by a stopped ingest is published again rather than
-recomputed, so a stop inside step 3 loses nothing.
+recomputed, so a stop inside step 2 loses nothing.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordermart.operators.versions import latest_per_key
 from ordermart.rules import LINE_KEY, VERSION_ORDER
 from ordermart.session import new_run_dir
 from ordermart.sources.extract import EXTRACT_SCHEMA, read_extract, table_path
-from ordermart.sources.tables import append, overwrite_partitions, read_table, table_exists
+from ordermart.sources.tables import append, merge_keyed, read_table, table_exists
 
 BLOCK = "order_block"
 DEFAULT_BLOCK_SIZE = 1_000_000
@@ -51,12 +51,6 @@ def applied_runs(spark: SparkSession, bronze_path: str) -> list:
     return [r.batch_id for r in read_table(spark, log).select("batch_id").distinct().collect()]
 
 
-def _remove_own_folder(spark: SparkSession, path: str) -> None:
-    """Delete a staging folder this ingest created itself."""
-    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
-    hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(hadoop_path, True)
-
-
 def ingest(
     spark: SparkSession,
     landing_path: str,
@@ -80,24 +74,11 @@ def ingest(
         return []
     pending = landing.withColumn(BLOCK, block_of(block_size))
     token = f"runs-{pending_runs[0]}-{pending_runs[-1]}-{len(pending_runs)}-{len(done)}"
-    staging = f"{bronze_path}_staging/{token}"
-    created_staging = False
-    if not table_exists(spark, staging):
-        if table_exists(spark, bronze_path):
-            blocks = [r[0] for r in pending.select(BLOCK).distinct().collect()]
-            current = read_table(spark, bronze_path).where(F.col(BLOCK).isin(blocks))
-            merged = latest_per_key(current.unionByName(pending), LINE_KEY, VERSION_ORDER)
-        else:
-            merged = latest_per_key(pending, LINE_KEY, VERSION_ORDER)
-        merged.write.mode("overwrite").partitionBy(BLOCK).parquet(staging)
-        created_staging = True
-    overwrite_partitions(read_table(spark, staging), bronze_path, [BLOCK])
+    merge_keyed(spark, pending, bronze_path, LINE_KEY, VERSION_ORDER, BLOCK, token)
     runs = spark.createDataFrame([(b,) for b in pending_runs], "batch_id bigint").withColumn(
         "applied_at", F.current_timestamp()
     )
     append(runs, f"{bronze_path}/{RUNS_LOG}")
-    if created_staging:
-        _remove_own_folder(spark, staging)
     return pending_runs
 
 

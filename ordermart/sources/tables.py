@@ -74,3 +74,49 @@ def overwrite_partitions(df: DataFrame, path: str, partition_by: list) -> None:
 def conform(df: DataFrame, schema: StructType) -> DataFrame:
     """Select the schema's columns by name, cast to its types, in its order."""
     return df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in schema])
+
+
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder the caller created itself in the same run (a staging copy)."""
+    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(hadoop_path, True)
+
+
+def merge_keyed(spark: SparkSession, rows: DataFrame, path: str, keys: list, order: list,
+                partition_col: str, token: str, pick_lowest: bool = False) -> None:
+    """Merge ``rows`` into a keyed table partitioned by ``partition_col``; one row per key survives.
+
+    The winner per key is the row with the highest ``order`` (the lowest with
+    ``pick_lowest``) across the table and the new rows, so the merge is
+    idempotent and order-independent.  Only partitions the new rows touch are
+    read and rewritten: the merged partitions are first written to a staging
+    folder named by ``token``, then swapped in with a dynamic partition
+    overwrite.  A complete staging copy left by a stopped merge is published
+    as it is.  ``partition_col`` must be a function of the key.
+    """
+    from pyspark.sql import functions as F
+
+    from ordermart.operators.versions import latest_per_key
+
+    staging = f"{path}_staging/{token}"
+    created = False
+    if not table_exists(spark, staging):
+        if table_exists(spark, path):
+            parts = [r[0] for r in rows.select(partition_col).distinct().collect()]
+            current = read_table(spark, path).where(F.col(partition_col).isin(parts))
+            combined = current.unionByName(rows)
+        else:
+            combined = rows
+        if pick_lowest:
+            ranked = [F.col(c).asc_nulls_last() if isinstance(c, str) else c for c in order]
+            from pyspark.sql import Window
+
+            window = Window.partitionBy(*keys).orderBy(*ranked)
+            merged = combined.withColumn("_rank", F.row_number().over(window)).where("_rank = 1").drop("_rank")
+        else:
+            merged = latest_per_key(combined, keys, order)
+        merged.write.mode("overwrite").partitionBy(partition_col).parquet(staging)
+        created = True
+    overwrite_partitions(read_table(spark, staging), path, [partition_col])
+    if created:
+        remove_own_folder(spark, staging)
