@@ -208,7 +208,7 @@ def run_stream_bronze_upsert(spark, source_dir):
 def run_stream_dedup_copies(spark, source_dir):
     root = new_run_dir(spark, "stream_dedup")
     return stream_dedup_copies(spark, source_dir, root, file_glob=EXTRACT_FILE).select(
-        "extract_seq", *[c for c in LINE_VERSION_COLUMNS if c != "extract_seq"]
+        "extract_seq", "batch_id", *[c for c in LINE_VERSION_COLUMNS if c not in ("extract_seq", "batch_id")]
     )
 
 
