@@ -48,10 +48,11 @@ class TableSpec:
         return conform(self.rows(segment), self.schema)
 
 
-def _first_members(keys: list, source_columns: dict):
-    """Rows builder: one row per key from its first line, with renamed or derived columns."""
+def _first_members(keys: list, make_columns):
+    """Rows builder: one row per key from its first line, with the columns ``make_columns()`` derives."""
 
     def rows(segment: DataFrame) -> DataFrame:
+        source_columns = make_columns()
         order = [c for c in FIRST_LINE_ORDER if c not in keys]
         prepared = segment.select(
             *keys, *order, *[expr.alias(name) for name, expr in source_columns.items()]
@@ -85,7 +86,7 @@ PRODUCT = TableSpec(
             ("SizeUnitMeasureCode", StringType()), ("WeightUnitMeasureCode", StringType()),
             ("ListPrice", DoubleType())),
     ["ProductID"],
-    _first_members(["ProductID"], {c: F.col(c) for c in PRODUCT_COLUMNS}),
+    _first_members(["ProductID"], lambda: {c: F.col(c) for c in PRODUCT_COLUMNS}),
 )
 
 CUSTOMER_B2C_SCHEMA = _schema(
@@ -103,7 +104,7 @@ CUSTOMER_B2C = TableSpec(
     ["CustomerID"],
     _first_members(
         ["CustomerID"],
-        {
+        lambda: {
             f.name: F.date_format(F.col(f.name), "yyyy-MM-dd") if f.name in ("DateFirstPurchase", "BirthDate")
             else F.col(f.name)
             for f in CUSTOMER_B2C_SCHEMA.fields[1:]
@@ -122,7 +123,7 @@ CUSTOMER_B2B = TableSpec(
     "Dim_Customer",
     CUSTOMER_B2B_SCHEMA,
     ["CustomerID"],
-    _first_members(["CustomerID"], {f.name: F.col(f.name) for f in CUSTOMER_B2B_SCHEMA.fields[1:]}),
+    _first_members(["CustomerID"], lambda: {f.name: F.col(f.name) for f in CUSTOMER_B2B_SCHEMA.fields[1:]}),
 )
 
 TERRITORY = TableSpec(
@@ -130,7 +131,7 @@ TERRITORY = TableSpec(
     _schema(("TerritoryID", LongType()), ("CountryRegionCode", StringType()), ("Group", StringType()),
             ("LocalCurrency", StringType())),
     ["TerritoryID"],
-    _first_members(["TerritoryID"], {c: F.col(c) for c in ["CountryRegionCode", "Group", "LocalCurrency"]}),
+    _first_members(["TerritoryID"], lambda: {c: F.col(c) for c in ["CountryRegionCode", "Group", "LocalCurrency"]}),
 )
 
 DATE = TableSpec(
