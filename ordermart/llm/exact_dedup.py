@@ -1,9 +1,9 @@
 """Exact duplicates of documents by progressive refinement.
 
 Texts are equal when they are identical after each run of ASCII white space
-is replaced by one space.  Documents are first grouped by the length of that
-normalised text, then by a hash of its first characters; only documents whose
-group still has company are read in full and hashed with SHA-256.  All steps
+is replaced by one space.  Documents are grouped by the length of that
+normalised text and, within a length, by a hash of its first characters; only
+documents whose group has company are read in full and hashed with SHA-256.  All steps
 are aggregates and joins on short keys: copies of one text combine before the
 shuffle, however many there are, and adaptive execution splits a join
 partition that a much-copied text makes large.
@@ -27,12 +27,6 @@ def text_digest(text: Column) -> Column:
     return F.sha2(normalised(text).cast("binary"), 256)
 
 
-def _with_company(rows: DataFrame, keys: list[str]) -> DataFrame:
-    """Rows whose ``keys`` occur more than once."""
-    repeated = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").select(*keys)
-    return rows.join(repeated, keys, "left_semi")
-
-
 def exact_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """(key, keep_id, group_size, kept) of every document.
 
@@ -46,8 +40,8 @@ def exact_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") -
     sketched = rows.select("_id", plain.alias("_plain")).select(
         "_id", F.length("_plain").alias("_length"), F.xxhash64(F.left("_plain", F.lit(PREFIX_CHARS))).alias("_prefix")
     ).checkpoint()
-    by_length = _with_company(sketched, ["_length"])
-    by_prefix = _with_company(by_length, ["_length", "_prefix"])
+    alike = sketched.groupBy("_length", "_prefix").agg(F.count(F.lit(1)).alias("_n")).where("_n > 1")
+    by_prefix = sketched.join(alike, ["_length", "_prefix"], "left_semi")
     full = rows.join(by_prefix, "_id").select("_id", "_length", text_digest(F.col("_text")).alias("_digest"))
     full = full.checkpoint()
     groups = (
