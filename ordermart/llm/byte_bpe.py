@@ -78,10 +78,11 @@ class ByteTokenizer:
         self._learn(set().union(*cut))
         return [np.frombuffer(b"".join(map(self.known.__getitem__, pieces)), np.int32) for pieces in cut]
 
-    def counts(self, pieces: list[str]) -> np.ndarray:
-        """The number of tokens of each match of the split pattern."""
-        self._learn(set(pieces))
-        return np.fromiter((len(self.known[piece]) for piece in pieces), np.int64, len(pieces)) // 4
+    def counts(self, cut: list[list[str]]) -> list[np.ndarray]:
+        """For each text, given as its matches of the split pattern, the number of tokens of each match."""
+        self._learn(set().union(*cut))
+        sizes = (map(len, map(self.known.__getitem__, pieces)) for pieces in cut)
+        return [np.fromiter(own, np.int64, len(pieces)) // 4 for own, pieces in zip(sizes, cut, strict=True)]
 
     def offsets(self, text: str, ids: np.ndarray) -> np.ndarray:
         """For each token, the position of the text's character in which it starts."""

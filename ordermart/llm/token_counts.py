@@ -13,6 +13,7 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -95,7 +96,7 @@ class TokenTree:
             last += 1
             text += self.texts[last]
         self.encoded_chars += len(text)
-        self._store(first, text, int(self.own.counts(pieces).sum()))
+        self._store(first, text, int(self.own.counts([pieces])[0].sum()))
         for leaf in range(first + 1, last + 1):
             if self.texts[leaf]:
                 self._store(leaf, "", 0)
@@ -107,14 +108,14 @@ class TokenTree:
         return "".join(self.texts), own[:, 0].tolist(), own[:, 1].tolist()
 
 
-def leaves_of(own: ByteTokenizer, text: str) -> tuple[np.ndarray, np.ndarray]:
-    """Characters and tokens of every ``LEAF_PIECES`` pre-tokens of a text."""
-    pieces = own.pieces(text)
-    if not pieces:
-        return np.empty(0, np.int64), np.empty(0, np.int64)
-    starts = np.arange(0, len(pieces), LEAF_PIECES)
-    chars = np.fromiter(map(len, pieces), np.int64, len(pieces))
-    return np.add.reduceat(chars, starts), np.add.reduceat(own.counts(pieces), starts)
+def leaves_of(own: ByteTokenizer, texts: list[str]) -> list[tuple[np.ndarray, np.ndarray]]:
+    """For each text, characters and tokens of every ``LEAF_PIECES`` pre-tokens."""
+    cut, leaves = [own.pieces(text) for text in texts], []
+    for pieces, tokens in zip(cut, own.counts(cut), strict=True):
+        starts = np.arange(0, len(pieces), LEAF_PIECES)
+        chars = np.fromiter(map(len, pieces), np.int64, len(pieces))
+        leaves.append((np.add.reduceat(chars, starts), np.add.reduceat(tokens, starts)) if pieces else (chars, tokens))
+    return leaves
 
 
 def _schema_of(frame: DataFrame, names: Sequence[str]) -> str:
@@ -134,12 +135,13 @@ def build_trees(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = tokenizer(rank_file)
         for batch in batches:
-            leaves = [leaves_of(own, t.as_py()) for t in batch.column(0)]
-            chars, tokens = ([leaf[i] for leaf in leaves] for i in (0, 1))
-            yield pa.RecordBatch.from_arrays(
-                [*batch.columns[1:], batch.column(0), pa.array(chars, ints), pa.array(tokens, ints)],
-                [*names, "text", "leaf_chars", "leaf_tokens"],
-            )
+            for start in range(0, batch.num_rows, 500):
+                part = batch.slice(start, 500)
+                chars, tokens = zip(*leaves_of(own, part.column(0).to_pylist()), strict=True)
+                yield pa.RecordBatch.from_arrays(
+                    [*part.columns[1:], part.column(0), pa.array(chars, ints), pa.array(tokens, ints)],
+                    [*names, "text", "leaf_chars", "leaf_tokens"],
+                )
 
     rows = docs.select(F.coalesce(text, F.lit("")).alias("_text"), *names)
     return rows.mapInArrow(run, f"{_schema_of(rows, names)}, text string, {TREE}")
@@ -156,22 +158,27 @@ def apply_edits(trees: DataFrame, rank_file: str, key: str = "doc_id", edits: st
     characters had to be encoded again.  The result can be edited further.
     """
 
+    names = [key, "text", "leaf_chars", "leaf_tokens", "n_tokens_before", "n_tokens", "encoded_chars"]
+
+    def edited(own: ByteTokenizer, name: object, text: str, chars: list, tokens: list, changes: list) -> tuple:
+        tree, limit = TokenTree(own, text, chars, tokens), len(text)
+        for change in sorted(changes, key=lambda c: (c["begin"], c["end"]), reverse=True):
+            tree.replace(change["begin"], min(change["end"], limit), change["replacement"] or "")
+            limit = change["begin"]
+        return name, *tree.leaves(), sum(tokens), tree.n_tokens, tree.encoded_chars
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = tokenizer(rank_file)
         for batch in batches:
-            rows = []
-            for name, text, chars, tokens, changes in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                before = sum(tokens)
-                row = (name, text, chars, tokens, before, before, 0)
-                if changes:
-                    tree, limit = TokenTree(own, text, chars, tokens), len(text)
-                    for change in sorted(changes, key=lambda c: (c["begin"], c["end"]), reverse=True):
-                        tree.replace(change["begin"], min(change["end"], limit), change["replacement"] or "")
-                        limit = change["begin"]
-                    row = (name, *tree.leaves(), before, tree.n_tokens, tree.encoded_chars)
-                rows.append(row)
+            changed = pc.greater(pc.fill_null(pc.list_value_length(batch.column(4)), 0), 0)
+            same = batch.filter(pc.invert(changed))
+            sums = np.cumsum(np.append(0, same.column(3).flatten().to_numpy()))
+            ends = np.cumsum(np.append(0, pc.list_value_length(same.column(3)).to_numpy()))
+            total = pa.array(np.diff(sums[ends]), pa.int64())
+            unread = pa.array(np.zeros(same.num_rows, np.int64))
+            yield pa.RecordBatch.from_arrays([*same.columns[:4], total, total, unread], names)
+            rows = [edited(own, *row) for row in zip(*(c.to_pylist() for c in batch.filter(changed).columns), strict=True)]
             kinds = [batch.column(0).type, pa.string(), *[pa.list_(pa.int32())] * 2, *[pa.int64()] * 3]
-            names = [key, "text", "leaf_chars", "leaf_tokens", "n_tokens_before", "n_tokens", "encoded_chars"]
             columns = zip(*rows, strict=True) if rows else [()] * len(names)
             yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], names)
 
@@ -181,19 +188,22 @@ def apply_edits(trees: DataFrame, rank_file: str, key: str = "doc_id", edits: st
 
 
 def with_pattern_edits(
-    docs: DataFrame, replacements: dict[str, str], key: str = "doc_id", text: str = "text"
+    docs: DataFrame, replacements: dict[str, str], hint: str = "", key: str = "doc_id", text: str = "text"
 ) -> DataFrame:
-    """(key, text, edits): an edit for every match of the patterns, which are tried in the order given."""
+    """(key, text, edits): an edit for every match of the patterns, which are tried in the order given.
+
+    ``hint`` is a cheap pattern that occurs in every text with a match; texts without it are not searched.
+    """
     patterns = {f"p{i}": (pattern, new) for i, (pattern, new) in enumerate(replacements.items())}
     joined = "|".join(f"(?P<{name}>{pattern})" for name, (pattern, _) in patterns.items())
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        find = regex.compile(joined).finditer
+        find, hinted = regex.compile(joined).finditer, regex.compile(hint).search
         kind = pa.list_(pa.struct([("begin", pa.int32()), ("end", pa.int32()), ("replacement", pa.string())]))
         for batch in batches:
             edits = [
-                [{"begin": m.start(), "end": m.end(), "replacement": patterns[m.lastgroup][1]} for m in find(t.as_py() or "")]
-                for t in batch.column(1)
+                [{"begin": m.start(), "end": m.end(), "replacement": patterns[m.lastgroup][1]} for m in find(t)] if hinted(t) else []
+                for t in (value.as_py() or "" for value in batch.column(1))
             ]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(edits, kind)], [key, text, "edits"])
 
