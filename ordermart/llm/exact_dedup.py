@@ -5,8 +5,9 @@ is replaced by one space.  Documents are grouped by the length of that
 normalised text and, within a length, by a hash of its first characters; only
 documents whose group has company are read in full and hashed with SHA-256.  All steps
 are aggregates and joins on short keys: copies of one text combine before the
-shuffle, however many there are, and adaptive execution splits a join
-partition that a much-copied text makes large.
+shuffle, however many there are.  The groups are written before rows are
+joined to them, which lets adaptive execution split a join partition that a
+much-copied text makes large.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -41,6 +42,7 @@ def exact_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") -
         "_id", F.length("_plain").alias("_length"), F.xxhash64(F.left("_plain", F.lit(PREFIX_CHARS))).alias("_prefix")
     ).checkpoint()
     alike = sketched.groupBy("_length", "_prefix").agg(F.count(F.lit(1)).alias("_n")).where("_n > 1")
+    alike = alike.checkpoint()
     by_prefix = sketched.join(alike, ["_length", "_prefix"], "left_semi")
     full = rows.join(by_prefix, "_id").select("_id", "_length", text_digest(F.col("_text")).alias("_digest"))
     full = full.checkpoint()
@@ -48,6 +50,7 @@ def exact_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") -
         full.groupBy("_length", "_digest")
         .agg(F.min("_id").alias("keep_id"), F.count(F.lit(1)).alias("group_size"))
         .where("group_size > 1")
+        .checkpoint()
     )
     repeated = full.join(groups, ["_length", "_digest"]).select("_id", "keep_id", "group_size")
     return (
