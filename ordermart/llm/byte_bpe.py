@@ -24,7 +24,10 @@ from tokenizers import Tokenizer
 from tokenizers.models import BPE
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-REMEMBERED = 500_000
+REMEMBERED = 200_000
+PORTION = 1 << 20
+# No match of the split pattern runs from a character that is not white space into one that is.
+_SAFE_CUT = regex.compile(r"(?<=\S)(?=\s)")
 
 
 def byte_characters() -> list[str]:
@@ -63,7 +66,7 @@ class ByteTokenizer:
     def _spell(self, data: bytes) -> str:
         return "".join(map(self.characters.__getitem__, data))
 
-    def _learn(self, pieces: set[str]) -> None:
+    def learn(self, pieces: set[str]) -> None:
         """Encode those matches of the split pattern that have not been met before."""
         new = pieces.difference(self.known)
         if len(self.known) + len(new) > REMEMBERED:
@@ -72,17 +75,41 @@ class ByteTokenizer:
         found = self.model.encode_batch_fast([self._spell(p.encode()) for p in ordered], add_special_tokens=False)
         self.known.update((piece, array("i", one.ids).tobytes()) for piece, one in zip(ordered, found, strict=True))
 
+    def cut(self, texts: list[str]) -> Iterator[tuple[list[int], list[list[str]]]]:
+        """The texts' matches of the split pattern, in portions of about ``PORTION`` characters.
+
+        A portion has the numbers of the texts and the matches of each; a long
+        text is spread over several.  All matches of a portion are encoded.
+        """
+        numbers, cut, size = [], [], 0
+        for number, text in enumerate(texts):
+            start = 0
+            while start < len(text) or not text:
+                found = _SAFE_CUT.search(text, start + PORTION)
+                end = found.start() if found else len(text)
+                numbers.append(number)
+                cut.append(self.pieces(text[start:end]))
+                size, start = size + end - start, end
+                if size >= PORTION:
+                    self.learn(set().union(*cut))
+                    yield numbers, cut
+                    numbers, cut, size = [], [], 0
+                if not text:
+                    break
+        self.learn(set().union(*cut))
+        yield numbers, cut
+
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """The ids of each text."""
-        cut = [self.pieces(text) for text in texts]
-        self._learn(set().union(*cut))
-        return [np.frombuffer(b"".join(map(self.known.__getitem__, pieces)), np.int32) for pieces in cut]
+        out: list[list[bytes]] = [[] for _ in texts]
+        for numbers, cut in self.cut(texts):
+            for number, pieces in zip(numbers, cut, strict=True):
+                out[number].append(b"".join(map(self.known.__getitem__, pieces)))
+        return [np.frombuffer(b"".join(parts), np.int32) for parts in out]
 
-    def counts(self, cut: list[list[str]]) -> list[np.ndarray]:
-        """For each text, given as its matches of the split pattern, the number of tokens of each match."""
-        self._learn(set().union(*cut))
-        sizes = (map(len, map(self.known.__getitem__, pieces)) for pieces in cut)
-        return [np.fromiter(own, np.int64, len(pieces)) // 4 for own, pieces in zip(sizes, cut, strict=True)]
+    def counts(self, pieces: list[str]) -> np.ndarray:
+        """The number of tokens of each of these matches, which must have been encoded."""
+        return np.fromiter(map(len, map(self.known.__getitem__, pieces)), np.int64, len(pieces)) // 4
 
     def offsets(self, text: str, ids: np.ndarray) -> np.ndarray:
         """For each token, the position of the text's character in which it starts."""
@@ -142,8 +169,11 @@ def decode(encoded: DataFrame, rank_file: str, key: str = "doc_id", ids: str = "
             lists = batch.column(batch.schema.get_field_index(ids))
             ids_of = lists.flatten().to_numpy()
             ends = np.cumsum(lists.value_lengths().fill_null(0).to_numpy(zero_copy_only=False))
-            data = map(own.decode, np.split(ids_of, ends[:-1])) if len(lists) else ()
-            yield batch.append_column("decoded", pa.array(list(data), pa.binary()))
+            starts = np.append(0, ends[:-1])
+            for first in range(0, batch.num_rows, 500):
+                spans = zip(starts[first : first + 500].tolist(), ends[first : first + 500].tolist(), strict=True)
+                data = pa.array([own.decode(ids_of[start:end]) for start, end in spans], pa.binary())
+                yield batch.slice(first, 500).append_column("decoded", data)
 
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in encoded.schema)
     return encoded.mapInArrow(run, schema + ", decoded binary")

@@ -63,9 +63,9 @@ def exact_duplicate_documents(spark: SparkSession, source_dir: str) -> DataFrame
 def redacted_token_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Token counts of every document before and after personal data and secrets are replaced."""
     ranks = rank_file()
-    edits = token_counts.with_pattern_edits(table(spark, source_dir, "documents"), REDACTIONS, hint=r"[\d@=]")
-    trees = token_counts.build_trees(edits, ranks, carry=["edits"])
-    return token_counts.apply_edits(trees, ranks).select(
+    trees = token_counts.build_trees(table(spark, source_dir, "documents"), ranks)
+    edits = token_counts.pattern_edits(REDACTIONS, hint=r"[\d@=]")
+    return token_counts.apply_edits(trees, ranks, edits).select(
         "doc_id", "n_tokens_before", "n_tokens", F.length("text").cast("long").alias("n_chars"), "encoded_chars"
     )
 

@@ -9,7 +9,7 @@ tree's character sums, cuts and encodes that leaf again with enough of its
 neighbours for the cuts to meet the old ones, and updates the sums above.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +21,6 @@ from pyspark.sql import functions as F
 from ordermart.llm.byte_bpe import ByteTokenizer, tokenizer
 
 LEAF_PIECES = 64
-EDITS = "array<struct<begin:int,end:int,replacement:string>>"
 TREE = "leaf_chars array<int>, leaf_tokens array<int>"
 # A piece's end may depend on up to this many characters after it.
 _CONTEXT = 2
@@ -96,7 +95,8 @@ class TokenTree:
             last += 1
             text += self.texts[last]
         self.encoded_chars += len(text)
-        self._store(first, text, int(self.own.counts([pieces])[0].sum()))
+        self.own.learn(set(pieces))
+        self._store(first, text, int(self.own.counts(pieces).sum()))
         for leaf in range(first + 1, last + 1):
             if self.texts[leaf]:
                 self._store(leaf, "", 0)
@@ -108,13 +108,16 @@ class TokenTree:
         return "".join(self.texts), own[:, 0].tolist(), own[:, 1].tolist()
 
 
-def leaves_of(own: ByteTokenizer, texts: list[str]) -> list[tuple[np.ndarray, np.ndarray]]:
+def leaves_of(own: ByteTokenizer, texts: list[str]) -> list[tuple[list[int], list[int]]]:
     """For each text, characters and tokens of every ``LEAF_PIECES`` pre-tokens."""
-    cut, leaves = [own.pieces(text) for text in texts], []
-    for pieces, tokens in zip(cut, own.counts(cut), strict=True):
-        starts = np.arange(0, len(pieces), LEAF_PIECES)
-        chars = np.fromiter(map(len, pieces), np.int64, len(pieces))
-        leaves.append((np.add.reduceat(chars, starts), np.add.reduceat(tokens, starts)) if pieces else (chars, tokens))
+    leaves: list[tuple[list[int], list[int]]] = [([], []) for _ in texts]
+    for numbers, cut in own.cut(texts):
+        for number, pieces in zip(numbers, cut, strict=True):
+            if pieces:
+                starts = np.arange(0, len(pieces), LEAF_PIECES)
+                chars = np.fromiter(map(len, pieces), np.int64, len(pieces))
+                leaves[number][0].extend(np.add.reduceat(chars, starts).tolist())
+                leaves[number][1].extend(np.add.reduceat(own.counts(pieces), starts).tolist())
     return leaves
 
 
@@ -147,11 +150,14 @@ def build_trees(
     return rows.mapInArrow(run, f"{_schema_of(rows, names)}, text string, {TREE}")
 
 
-def apply_edits(trees: DataFrame, rank_file: str, key: str = "doc_id", edits: str = "edits") -> DataFrame:
-    """Apply each document's ``edits`` and bring its tree up to date.
+def apply_edits(
+    trees: DataFrame, rank_file: str, edits: str | Callable[[str], list[dict]] = "edits", key: str = "doc_id"
+) -> DataFrame:
+    """Apply each document's edits and bring its tree up to date.
 
-    ``edits`` is an array of (begin, end, replacement) with character positions
-    in the text as it stands in ``trees``; null means none.  They are applied
+    ``edits`` is a column, or a function of the text, that holds arrays of
+    (begin, end, replacement) with character positions in the text as it stands
+    in ``trees``; null means none.  They are applied
     from the last to the first; where two overlap, the earlier one ends at the
     later one's begin.  Returns (key, text, leaf_chars, leaf_tokens,
     n_tokens_before, n_tokens, encoded_chars), the last being how many
@@ -160,6 +166,8 @@ def apply_edits(trees: DataFrame, rank_file: str, key: str = "doc_id", edits: st
 
     names = [key, "text", "leaf_chars", "leaf_tokens", "n_tokens_before", "n_tokens", "encoded_chars"]
 
+    kind_of_edits = pa.list_(pa.struct([("begin", pa.int32()), ("end", pa.int32()), ("replacement", pa.string())]))
+
     def edited(own: ByteTokenizer, name: object, text: str, chars: list, tokens: list, changes: list) -> tuple:
         tree, limit = TokenTree(own, text, chars, tokens), len(text)
         for change in sorted(changes, key=lambda c: (c["begin"], c["end"]), reverse=True):
@@ -170,6 +178,8 @@ def apply_edits(trees: DataFrame, rank_file: str, key: str = "doc_id", edits: st
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = tokenizer(rank_file)
         for batch in batches:
+            if callable(edits):
+                batch = batch.append_column("edits", pa.array([edits(t.as_py()) for t in batch.column(1)], kind_of_edits))
             changed = pc.greater(pc.fill_null(pc.list_value_length(batch.column(4)), 0), 0)
             same = batch.filter(pc.invert(changed))
             sums = np.cumsum(np.append(0, same.column(3).flatten().to_numpy()))
@@ -182,30 +192,22 @@ def apply_edits(trees: DataFrame, rank_file: str, key: str = "doc_id", edits: st
             columns = zip(*rows, strict=True) if rows else [()] * len(names)
             yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], names)
 
-    rows = trees.select(key, "text", "leaf_chars", "leaf_tokens", edits)
+    rows = trees.select(key, "text", "leaf_chars", "leaf_tokens", *([] if callable(edits) else [edits]))
     schema = f"{_schema_of(rows, [key])}, text string, {TREE}, n_tokens_before long, n_tokens long, encoded_chars long"
     return rows.mapInArrow(run, schema)
 
 
-def with_pattern_edits(
-    docs: DataFrame, replacements: dict[str, str], hint: str = "", key: str = "doc_id", text: str = "text"
-) -> DataFrame:
-    """(key, text, edits): an edit for every match of the patterns, which are tried in the order given.
+def pattern_edits(replacements: dict[str, str], hint: str = "") -> Callable[[str], list[dict]]:
+    """A function that gives an edit for every match of the patterns in a text, trying them in the order given.
 
     ``hint`` is a cheap pattern that occurs in every text with a match; texts without it are not searched.
     """
-    patterns = {f"p{i}": (pattern, new) for i, (pattern, new) in enumerate(replacements.items())}
-    joined = "|".join(f"(?P<{name}>{pattern})" for name, (pattern, _) in patterns.items())
+    new = {f"p{i}": text for i, text in enumerate(replacements.values())}
+    find = regex.compile("|".join(f"(?P<p{i}>{pattern})" for i, pattern in enumerate(replacements))).finditer
+    hinted = regex.compile(hint).search
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        find, hinted = regex.compile(joined).finditer, regex.compile(hint).search
-        kind = pa.list_(pa.struct([("begin", pa.int32()), ("end", pa.int32()), ("replacement", pa.string())]))
-        for batch in batches:
-            edits = [
-                [{"begin": m.start(), "end": m.end(), "replacement": patterns[m.lastgroup][1]} for m in find(t)] if hinted(t) else []
-                for t in (value.as_py() or "" for value in batch.column(1))
-            ]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(edits, kind)], [key, text, "edits"])
-
-    rows = docs.select(key, text)
-    return rows.mapInArrow(run, f"{_schema_of(rows, [key, text])}, edits {EDITS}")
+    def edits(text: str) -> list[dict]:
+        found = find(text) if hinted(text) else ()
+        return [{"begin": m.start(), "end": m.end(), "replacement": new[m.lastgroup]} for m in found]
+
+    return edits
