@@ -10,6 +10,7 @@ languages, or in several.
 """
 
 import re
+import string
 from collections.abc import Iterator, Mapping, Sequence
 
 import pyarrow as pa
@@ -24,6 +25,12 @@ LEVEL = 3
 MIN_MARGIN = 0.002
 UNKNOWN = "und"
 _LETTER = re.compile(r"[^\W\d_]")
+_SPACES = bytes(32 if chr(b) in string.punctuation + string.digits else b for b in range(256))
+
+
+def plain(text: str) -> bytes:
+    """The text's words in lower case: digits, ASCII punctuation and layout say nothing about its language."""
+    return b" ".join(text.lower().encode().translate(_SPACES).split())
 
 
 def learn_dictionaries(
@@ -31,20 +38,33 @@ def learn_dictionaries(
 ) -> dict[str, bytes]:
     """One raw-content dictionary per language, from a bounded sample of labelled documents.
 
-    The sample is the ``sample_docs`` documents of each language with the
-    lowest hash of their text, and of each its first ``SAMPLE_CHARS``
-    characters; a language's dictionary therefore stays within a few hundred
-    kilobytes.  Rows without a language or text are ignored.
+    The sample is the ``sample_docs`` different texts of each language with the
+    lowest hash, and of each its first ``SAMPLE_CHARS`` characters, so a dictionary stays within a few hundred kilobytes.  All are cut
+    to the shortest one's length, for a longer one would win by its length.  Rows without a language or text are ignored.
     """
-    usable = docs.where(F.col(lang).isNotNull() & (F.length(text) > 0)).select(
-        F.col(lang).alias("lang"), F.xxhash64(text).alias("draw"), F.left(text, F.lit(SAMPLE_CHARS)).alias("text")
+    labelled = docs.where(F.col(lang).isNotNull() & (F.length(text) > 0))
+    sizes = {row[0]: row[1] for row in labelled.groupBy(lang).count().collect()}
+    if not sizes:
+        return {}
+    # A draw is uniform over all longs; far more rows than wanted lie below this bound, and few others.
+    below = F.create_map(*[
+        F.lit(x) for name, size in sizes.items()
+        for x in (name, min(2**63 - 1, -(2**63) + 2**64 * 8 * sample_docs // size))
+    ])
+    drawn = labelled.select(F.col(lang).alias("lang"), F.xxhash64(text).alias("draw"), F.col(text).alias("text"))
+    texts = (
+        drawn.where(F.col("draw") <= below[F.col("lang")])
+        .groupBy("lang", "draw")
+        .agg(F.min(F.left("text", F.lit(SAMPLE_CHARS))).alias("text"))
     )
-    by_draw = Window.partitionBy("lang").orderBy("draw", "text")
-    picked = usable.withColumn("place", F.row_number().over(by_draw)).where(F.col("place") <= sample_docs)
-    parts: dict[str, set[str]] = {}
+    by_draw = Window.partitionBy("lang").orderBy("draw")
+    picked = texts.withColumn("place", F.row_number().over(by_draw)).where(F.col("place") <= sample_docs)
+    parts: dict[str, set[bytes]] = {}
     for row in picked.collect():
-        parts.setdefault(row["lang"], set()).add(row["text"].lower())
-    return {name: "\n".join(sorted(texts)).encode() for name, texts in sorted(parts.items())}
+        parts.setdefault(row["lang"], set()).add(plain(row["text"]))
+    contents = {name: b" ".join(sorted(texts)) for name, texts in sorted(parts.items())}
+    shortest = min(map(len, contents.values()))
+    return {name: content[:shortest] for name, content in contents.items()}
 
 
 class Identifier:
@@ -68,7 +88,7 @@ class Identifier:
         """
         if not self.names or not text or not _LETTER.search(text):
             return UNKNOWN, 0.0, 0.0
-        data = text.lower().encode()
+        data = plain(text)
         pieces = [data[i : i + PIECE_BYTES] for i in range(0, len(data), PIECE_BYTES)]
         sizes = [sum(len(c.compress(piece)) for piece in pieces) for c in self.compressors]
         best = min(range(len(sizes)), key=sizes.__getitem__)
