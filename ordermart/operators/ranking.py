@@ -3,12 +3,16 @@
 ``Window.orderBy`` with no partition moves every row into one task.  Here the
 rows are range-partitioned on the sort key, ranked inside each range, and
 shifted by the row count of all earlier ranges (a table with one row per
-range).  Every task holds one range.
+range).  Every task holds one range.  The ranges are stored before they are
+counted: their bounds are sampled, so computing them twice would rank rows in
+one set of ranges and shift them by the sizes of another.
 """
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ordermart.session import shared_dir
+
 
 def global_rank(df: DataFrame, order: list, name: str = "rank", partitions: int = None) -> DataFrame:
     """Add the 1-based position of each row in the total order ``order``.
@@ -17,7 +21,8 @@ def global_rank(df: DataFrame, order: list, name: str = "rank", partitions: int
     """
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n, *order).withColumn("_range", F.spark_partition_id())
+    shared_dir(spark)
+    ranged = df.repartitionByRange(n, *order).withColumn("_range", F.spark_partition_id()).checkpoint()
     local = ranged.withColumn(
         "_local", F.row_number().over(Window.partitionBy("_range").orderBy(*order))
     )

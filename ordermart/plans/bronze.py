@@ -18,8 +18,8 @@ One ingest applies every landed run that the applied-runs log lacks:
 The merge keeps the highest version whichever side it is on, so it is
 commutative and idempotent: applying runs one at a time, all at once, again,
 or after a stop between any two steps gives the same rows.  A complete
-staging copy left by a stopped ingest is published again rather than
-recomputed, so a stop inside step 2 loses nothing.
+staging copy left by a stopped ingest is published before anything else is
+merged, so a stop inside step 2 loses nothing.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from ordermart.rules import LINE_KEY, VERSION_ORDER
 from ordermart.session import new_run_dir
-from ordermart.sources.extract import EXTRACT_SCHEMA, read_extract, table_path
+from ordermart.sources.extract import EXTRACT_SCHEMA, check_landed_schema, read_extract, table_path
 from ordermart.sources.tables import append, merge_keyed, read_table, table_exists
 
 BLOCK = "order_block"
@@ -62,6 +62,7 @@ def ingest(
 
     Creates bronze on the first run.  Returns the batch ids applied now.
     """
+    check_landed_schema(spark, landing_path)
     landing = read_extract(spark, landing_path)
     if upto_batch is not None:
         landing = landing.where(F.col("batch_id") <= F.lit(upto_batch))
@@ -73,8 +74,7 @@ def ingest(
     if not pending_runs:
         return []
     pending = landing.withColumn(BLOCK, block_of(block_size))
-    token = f"runs-{pending_runs[0]}-{pending_runs[-1]}-{len(pending_runs)}-{len(done)}"
-    merge_keyed(spark, pending, bronze_path, LINE_KEY, VERSION_ORDER, BLOCK, token)
+    merge_keyed(spark, pending, bronze_path, LINE_KEY, VERSION_ORDER, BLOCK)
     runs = spark.createDataFrame([(b,) for b in pending_runs], "batch_id bigint").withColumn(
         "applied_at", F.current_timestamp()
     )

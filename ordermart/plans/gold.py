@@ -4,7 +4,7 @@ Each table is described by a :class:`TableSpec` (its typed columns, its key
 and how rows are derived from the segment), and one function loads any of
 them: create the typed table if absent, keep one row per key, and append only
 keys the table lacks.  A dimension member takes its attributes from its first
-line by (OrderDate, SalesOrderID, SalesOrderDetailID), chosen with a partial
+line by (time of the order, SalesOrderID, SalesOrderDetailID), chosen with a partial
 aggregate so a very large customer costs no more than a small one.  Members
 never change once loaded; NULL keys are matched as values so reloading
 inserts nothing twice.
@@ -29,7 +29,7 @@ from pyspark.sql.types import (
 from ordermart.functions.dates import date_parts
 from ordermart.operators.merge import insert_missing
 from ordermart.operators.versions import first_per_key
-from ordermart.rules import B2B, B2C, FIRST_LINE_ORDER, LINE_KEY
+from ordermart.rules import B2B, B2C, FIRST_SILVER_LINE_ORDER, LINE_KEY
 from ordermart.sources.tables import append, conform, ensure_table, read_table
 
 
@@ -53,11 +53,11 @@ def _first_members(keys: list, make_columns):
 
     def rows(segment: DataFrame) -> DataFrame:
         source_columns = make_columns()
-        order = [c for c in FIRST_LINE_ORDER if c not in keys]
+        order = [c for c in FIRST_SILVER_LINE_ORDER if c not in keys]
         prepared = segment.select(
             *keys, *order, *[expr.alias(name) for name, expr in source_columns.items()]
         )
-        return first_per_key(prepared, keys, FIRST_LINE_ORDER, list(source_columns))
+        return first_per_key(prepared, keys, FIRST_SILVER_LINE_ORDER, list(source_columns))
 
     return rows
 

@@ -9,12 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermart.functions.money import local_currency, round_money
+from ordermart.operators.merge import insert_missing
 from ordermart.operators.versions import last_per_key
 from ordermart.plans.lines import open_lines, read_extract_table
 from ordermart.rules import BASE_CURRENCY, LINE_KEY, PERSON_TYPE_CODES, STATUS_LABELS, VERSION_ORDER
 from ordermart.session import new_run_dir
-from ordermart.sources.extract import EXTRACT_SCHEMA, read_source
-from ordermart.sources.tables import append, read_table
+from ordermart.sources.extract import EXTRACT_SCHEMA, check_landed_schema, read_source
+from ordermart.sources.tables import append, read_table, table_exists
 
 
 def _sorted_reasons(checks: dict) -> F.Column:
@@ -50,11 +51,15 @@ def quarantine(spark: SparkSession, landing_path: str, quarantine_path: str) ->
     """Append the failing landed rows with their reasons to the quarantine table.
 
     The landed rows themselves pass on unchanged (bronze still takes them).
-    Copies (rows sharing extract_seq) are quarantined once.
+    Copies (rows sharing extract_seq) are quarantined once, and rows that an
+    earlier check of the same landing found are not added again.
     """
+    check_landed_schema(spark, landing_path)
     extract = spark.read.schema(EXTRACT_SCHEMA).parquet(landing_path)
     checked = with_quarantine_reasons(extract).where(F.size("reasons") > 0)
     failing = checked.dropDuplicates(["extract_seq"])
+    if table_exists(spark, quarantine_path):
+        failing = insert_missing(read_table(spark, quarantine_path), failing, ["extract_seq"])
     append(failing.select("extract_seq", "batch_id", *LINE_KEY, "reasons"), quarantine_path)
     return read_table(spark, quarantine_path)
 

@@ -246,8 +246,8 @@ def run_segment_share_by_year(spark, source_dir):
 
 def discount_cost_by_product(lines: DataFrame) -> DataFrame:
     """Gross value and value given away through discounts per segment and product, exact until the final rounding."""
-    gross = F.col("UnitPrice").cast("decimal(20,4)") * F.col("OrderQty").cast("decimal(10,0)")
-    given = gross.cast("decimal(29,4)") * F.col("UnitPriceDiscount").cast("decimal(9,4)")
+    gross = F.col("UnitPrice").cast("decimal(17,4)") * F.col("OrderQty").cast("decimal(10,0)")
+    given = gross * F.col("UnitPriceDiscount").cast("decimal(9,4)")
     return (
         with_segment(lines)
         .groupBy("segment", "ProductID")
@@ -267,17 +267,24 @@ def run_discount_cost_by_product(spark, source_dir):
 
 def customer_order_summary(lines: DataFrame) -> DataFrame:
     """Per customer: orders, lines, revenue, order totals once per order, first and last order date."""
-    orders = order_headers(lines, ["CustomerID", "TotalDue"])
-    due = orders.groupBy("CustomerID").agg(_sum_money(round_money(F.col("TotalDue"))).alias("total_due"))
-    per_line = lines.groupBy("CustomerID").agg(
-        F.countDistinct("SalesOrderID").alias("orders"),
-        F.count(F.lit(1)).alias("lines"),
-        _sum_money(line_revenue()).alias("revenue"),
-        F.min(order_date()).alias("first_order"),
-        F.max(order_date()).alias("last_order"),
+    version = F.struct(*VERSION_ORDER)
+    orders = lines.groupBy("CustomerID", "SalesOrderID").agg(
+        F.count(F.lit(1)).alias("_lines"),
+        _sum_money(line_revenue()).alias("_revenue"),
+        F.min(order_date()).alias("_first"),
+        F.max(order_date()).alias("_last"),
+        F.max_by("TotalDue", version).alias("_due"),
+        F.max(version).alias("_version"),
     )
-    return per_line.join(due, per_line.CustomerID.eqNullSafe(due.CustomerID)).select(
-        per_line.CustomerID, "orders", "lines", "revenue", "total_due", "first_order", "last_order"
+    # An order's amounts are those of its latest line, whichever customer that line names.
+    header = F.max_by("_due", "_version").over(Window.partitionBy("SalesOrderID"))
+    return orders.withColumn("_due", header).groupBy("CustomerID").agg(
+        F.count(F.lit(1)).alias("orders"),
+        F.sum("_lines").alias("lines"),
+        _sum_money(F.col("_revenue")).alias("revenue"),
+        _sum_money(round_money(F.col("_due"))).alias("total_due"),
+        F.min("_first").alias("first_order"),
+        F.max("_last").alias("last_order"),
     )
 
 

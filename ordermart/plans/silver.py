@@ -35,6 +35,7 @@ from ordermart.rules import (
     DROP_COMMON,
     LINE_KEY,
     NULL_DEFAULTS,
+    ORDER_TIME,
     OTHER_PERSON_TYPE,
     PERSON_TYPE_CODES,
     PERSON_TYPE_LABELS,
@@ -109,12 +110,14 @@ def flatten(bronze: DataFrame) -> DataFrame:
     """Flattened silver rows: every bronze column plus the fifteen XML fields.
 
     Order numbers lose their one leading 'SO' / 'PO', the four timestamps
-    become calendar dates, and both XML columns are kept.
+    become calendar dates, and both XML columns are kept.  The order's time is
+    kept beside its date, to tell which of a day's orders came first.
     """
     cleaned = bronze.withColumns(
         {
             "SalesOrderNumber": strip_prefix(F.col("SalesOrderNumber"), "SO"),
             "PurchaseOrderNumber": strip_prefix(F.col("PurchaseOrderNumber"), "PO"),
+            ORDER_TIME: F.col("OrderDate"),
             **{c: F.to_date(F.col(c)) for c in DATE_COLUMNS},
         }
     )

@@ -157,3 +157,6 @@ LINE_KEY = ["SalesOrderID", "SalesOrderDetailID"]
 VERSION_ORDER = ["batch_id", "extract_seq"]
 # Order that picks a dimension member's first line.
 FIRST_LINE_ORDER = ["OrderDate", "SalesOrderID", "SalesOrderDetailID"]
+# Silver keeps the order's date in OrderDate and its full time here.
+ORDER_TIME = "OrderTime"
+FIRST_SILVER_LINE_ORDER = [ORDER_TIME, "SalesOrderID", "SalesOrderDetailID"]

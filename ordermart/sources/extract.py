@@ -1,9 +1,11 @@
 """The landed order-line extract and the reference tables, with declared schemas.
 
-Reading with a declared schema (never inference) makes a file whose types
-differ fail the read instead of silently changing the bronze schema.
+Landed files are read with a declared schema, never an inferred one, after
+:func:`check_landed_schema` has compared the two: Spark itself would fill a
+column that a file lacks with NULLs and ignore one that is new.
 """
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import (
     BooleanType,
@@ -124,6 +126,24 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
+class LandedSchemaMismatch(ValueError):
+    """Raised when landed files lack a declared column, have another one, or give one another type."""
+
+
+def check_landed_schema(spark: SparkSession, path: str, expected: StructType = EXTRACT_SCHEMA) -> None:
+    """Compare the columns and types of the landed files with the declared ones; only file footers are read."""
+    try:
+        landed = spark.read.option("mergeSchema", "true").parquet(path).schema
+    except AnalysisException as error:
+        if "MERGE_SCHEMAS" not in (error.getCondition() or ""):
+            raise
+        raise LandedSchemaMismatch(f"landed files disagree on their columns: {error}") from error
+    found, wanted = ({f.name: f.dataType.simpleString() for f in schema} for schema in (landed, expected))
+    if found != wanted:
+        differing = {n: (wanted.get(n), found.get(n)) for n in wanted.keys() | found.keys() if wanted.get(n) != found.get(n)}
+        raise LandedSchemaMismatch(f"columns that differ, as (declared, landed): {dict(sorted(differing.items()))}")
+
+
 def read_extract(spark: SparkSession, path: str) -> DataFrame:
     """Read landed extract files (one file or a folder of runs) with the declared schema."""
     return spark.read.schema(EXTRACT_SCHEMA).parquet(path)

@@ -5,10 +5,15 @@ session or cluster can open them.  Appends add files and never rewrite
 existing ones; overwrites check the schema first unless told to replace it.
 """
 
+import uuid
+
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from ordermart.operators.versions import latest_per_key
+
 
 def table_exists(spark: SparkSession, path: str) -> bool:
     """True when ``path`` holds a readable Parquet table."""
@@ -78,45 +83,77 @@ def conform(df: DataFrame, schema: StructType) -> DataFrame:
 
 def remove_own_folder(spark: SparkSession, path: str) -> None:
     """Delete a folder the caller created itself in the same run (a staging copy)."""
+    files, hadoop_path = _hadoop(spark, path)
+    files.delete(hadoop_path, True)
+
+
+def _hadoop(spark: SparkSession, path: str) -> tuple:
+    """The file system of a path and the path as it names it."""
     hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
-    hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(hadoop_path, True)
+    return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
+
+
+def set_mark(spark: SparkSession, folder: str, mark: str) -> None:
+    """Put an empty file named ``mark`` into a table folder; readers skip names that start with ``_``."""
+    files, path = _hadoop(spark, f"{folder}/{mark}")
+    files.create(path, True).close()
+
+
+def has_mark(spark: SparkSession, folder: str, mark: str) -> bool:
+    files, path = _hadoop(spark, f"{folder}/{mark}")
+    return files.exists(path)
+
+
+COMPLETE, PUBLISHED = "_COMPLETE", "_PUBLISHED"
+
+
+def publish_leftovers(spark: SparkSession, path: str, partition_by: list) -> int:
+    """Finish what stopped merges of a table left behind; returns how many staged copies were published.
+
+    A staged copy that was written in full is published.  One that was not is
+    ignored: its merge never touched the table, and will run again.
+    """
+    files, staging = _hadoop(spark, f"{path}_staging")
+    folders = [f"{path}_staging/{s.getPath().getName()}" for s in files.listStatus(staging)] if files.exists(staging) else []
+    done = 0
+    for folder in folders:
+        if has_mark(spark, folder, COMPLETE) and not has_mark(spark, folder, PUBLISHED):
+            overwrite_partitions(read_table(spark, folder), path, partition_by)
+            set_mark(spark, folder, PUBLISHED)
+            done += 1
+    return done
+
+
+FILES_PER_PARTITION = 4
 
 
 def merge_keyed(spark: SparkSession, rows: DataFrame, path: str, keys: list, order: list,
-                partition_col: str, token: str, pick_lowest: bool = False) -> None:
+                partition_col: str, pick_lowest: bool = False) -> None:
     """Merge ``rows`` into a keyed table partitioned by ``partition_col``; one row per key survives.
 
     The winner per key is the row with the highest ``order`` (the lowest with
     ``pick_lowest``) across the table and the new rows, so the merge is
     idempotent and order-independent.  Only partitions the new rows touch are
-    read and rewritten: the merged partitions are first written to a staging
-    folder named by ``token``, then swapped in with a dynamic partition
-    overwrite.  A complete staging copy left by a stopped merge is published
-    as it is.  ``partition_col`` must be a function of the key.
+    read and rewritten, with at most ``FILES_PER_PARTITION`` files each: the
+    merged partitions are first written to a staging folder of their own,
+    marked as complete, then swapped in with a dynamic partition overwrite.
+    What an earlier merge left complete but unpublished is published first, so
+    a stop at any point loses nothing.  ``partition_col`` must be a function of
+    the key, and one merge of a table may run at a time.
     """
-    from pyspark.sql import functions as F
-
-    from ordermart.operators.versions import latest_per_key
-
-    staging = f"{path}_staging/{token}"
-    created = False
-    if not table_exists(spark, staging):
-        if table_exists(spark, path):
-            parts = [r[0] for r in rows.select(partition_col).distinct().collect()]
-            current = read_table(spark, path).where(F.col(partition_col).isin(parts))
-            combined = current.unionByName(rows)
-        else:
-            combined = rows
-        if pick_lowest:
-            ranked = [F.col(c).asc_nulls_last() if isinstance(c, str) else c for c in order]
-            from pyspark.sql import Window
-
-            window = Window.partitionBy(*keys).orderBy(*ranked)
-            merged = combined.withColumn("_rank", F.row_number().over(window)).where("_rank = 1").drop("_rank")
-        else:
-            merged = latest_per_key(combined, keys, order)
-        merged.write.mode("overwrite").partitionBy(partition_col).parquet(staging)
-        created = True
+    publish_leftovers(spark, path, [partition_col])
+    if table_exists(spark, path):
+        parts = [r[0] for r in rows.select(partition_col).distinct().collect()]
+        rows = read_table(spark, path).where(F.col(partition_col).isin(parts)).unionByName(rows)
+    if pick_lowest:
+        ranked = [F.col(c).asc_nulls_last() if isinstance(c, str) else c for c in order]
+        window = Window.partitionBy(*keys).orderBy(*ranked)
+        merged = rows.withColumn("_rank", F.row_number().over(window)).where("_rank = 1").drop("_rank")
+    else:
+        merged = latest_per_key(rows, keys, order)
+    staging = f"{path}_staging/{uuid.uuid4().hex}"
+    share = F.pmod(F.xxhash64(*keys), F.lit(FILES_PER_PARTITION))
+    merged.repartition(partition_col, share).write.partitionBy(partition_col).parquet(staging)
+    set_mark(spark, staging, COMPLETE)
     overwrite_partitions(read_table(spark, staging), path, [partition_col])
-    if created:
-        remove_own_folder(spark, staging)
+    remove_own_folder(spark, staging)

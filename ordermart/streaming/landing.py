@@ -19,7 +19,9 @@ from ordermart.plans.bronze import BLOCK, DEFAULT_BLOCK_SIZE, block_of, read_bro
 from ordermart.rules import LINE_KEY, STATUS_LABELS, UNKNOWN, VERSION_ORDER
 from ordermart.session import new_run_dir
 from ordermart.sources.extract import EXTRACT_SCHEMA
-from ordermart.sources.tables import append, merge_keyed, read_table, table_exists
+from ordermart.sources.tables import (
+    COMPLETE, append, has_mark, merge_keyed, publish_leftovers, read_table, set_mark, table_exists,
+)
 
 
 def landing_stream(spark: SparkSession, landing_dir: str, file_glob: str = None,
@@ -48,7 +50,7 @@ def start_bronze_upsert(stream: DataFrame, bronze_path: str, checkpoint: str,
 
     def upsert(batch: DataFrame, epoch: int):
         rows = batch.withColumn(BLOCK, block_of(block_size))
-        merge_keyed(spark, rows, bronze_path, LINE_KEY, VERSION_ORDER, BLOCK, f"epoch-{epoch}")
+        merge_keyed(spark, rows, bronze_path, LINE_KEY, VERSION_ORDER, BLOCK)
 
     return stream.writeStream.foreachBatch(upsert).option("checkpointLocation", checkpoint).start()
 
@@ -66,25 +68,33 @@ def stream_bronze_upsert(spark: SparkSession, landing_dir: str, root: str, file_
     return read_bronze(spark, bronze)
 
 
-def dedup_copies(stream: DataFrame, delay: str = "1 hour") -> DataFrame:
-    """Drop exact re-delivered copies (rows sharing extract_seq).
-
-    Copies land in the same run and share ExtractedAt, the run's extraction
-    time, which serves as event time: state for a run is released once the
-    watermark passes it.
-    """
-    timed = stream.withColumn("_event_time", F.col("ExtractedAt").cast("timestamp"))
-    deduped = timed.withWatermark("_event_time", delay).dropDuplicates(["extract_seq", "_event_time"])
-    return deduped.drop("_event_time")
+RUN_BLOCK = "run_block"
+RUNS_PER_BLOCK = 30
 
 
 def stream_dedup_copies(spark: SparkSession, landing_dir: str, root: str, file_glob: str = None,
                         max_files_per_trigger: int = None) -> DataFrame:
+    """Every landed row once: exact re-delivered copies share ``extract_seq``.
+
+    Rows are appended to a table partitioned by blocks of runs, unless it has
+    their ``extract_seq`` already.  Copies arrive in the same run, so only the
+    blocks of a micro-batch's runs are read, and however late an older run
+    arrives, none of its rows is lost.
+    """
     sink = f"{root}/deduplicated"
-    writer = dedup_copies(landing_stream(spark, landing_dir, file_glob, max_files_per_trigger)).writeStream.format(
-        "parquet").option("path", sink).outputMode("append")
-    _run(writer, f"{root}/_checkpoints/dedup")
-    return spark.read.schema(EXTRACT_SCHEMA).parquet(sink)
+
+    def add(batch: DataFrame, epoch: int):
+        rows = batch.dropDuplicates(["extract_seq"]).withColumn(
+            RUN_BLOCK, F.floor(F.col("batch_id") / RUNS_PER_BLOCK).cast("long"))
+        if table_exists(spark, sink):
+            blocks = [r[0] for r in rows.select(RUN_BLOCK).distinct().collect()]
+            seen = read_table(spark, sink).where(F.col(RUN_BLOCK).isin(blocks))
+            rows = insert_missing(seen, rows, ["extract_seq"])
+        append(rows, sink, [RUN_BLOCK])
+
+    _run(landing_stream(spark, landing_dir, file_glob, max_files_per_trigger).writeStream.foreachBatch(add),
+         f"{root}/_checkpoints/dedup")
+    return read_table(spark, sink).select(*EXTRACT_SCHEMA.fieldNames())
 
 
 def stream_order_status(spark: SparkSession, landing_dir: str, root: str, file_glob: str = None,
@@ -96,7 +106,7 @@ def stream_order_status(spark: SparkSession, landing_dir: str, root: str, file_g
         rows = batch.select("SalesOrderID", "Status", "ShipDate", *VERSION_ORDER).withColumn(
             BLOCK, block_of(block_size)
         )
-        merge_keyed(spark, rows, table, ["SalesOrderID"], VERSION_ORDER, BLOCK, f"epoch-{epoch}")
+        merge_keyed(spark, rows, table, ["SalesOrderID"], VERSION_ORDER, BLOCK)
 
     writer = landing_stream(spark, landing_dir, file_glob, max_files_per_trigger).writeStream.foreachBatch(update)
     _run(writer, f"{root}/_checkpoints/status")
@@ -112,8 +122,9 @@ def stream_late_line_alerts(spark: SparkSession, landing_dir: str, root: str, ma
     """Append one alert per line whose first delivery came more than ``max_lag_days`` after its order date.
 
     A keyed table remembers each line's first delivery (lowest batch_id, then
-    highest extract_seq); a line is alerted once, when its first delivery is
-    late, and never again for later versions or copies.
+    highest extract_seq).  Alerts are decided once everything that has landed is
+    read, for until then an earlier run may still turn up; a line is alerted
+    once, and never again for later versions or copies.
     """
     first_seen = f"{root}/first_delivery"
     alerts = f"{root}/alerts"
@@ -121,8 +132,11 @@ def stream_late_line_alerts(spark: SparkSession, landing_dir: str, root: str, ma
     def update(batch: DataFrame, epoch: int):
         rows = batch.select(*LINE_KEY, "batch_id", (-F.col("extract_seq")).alias("_neg_seq"),
                             "OrderDate", "ExtractedAt").withColumn(BLOCK, block_of(block_size))
-        merge_keyed(spark, rows, first_seen, LINE_KEY, ["batch_id", "_neg_seq"], BLOCK, f"epoch-{epoch}",
-                    pick_lowest=True)
+        merge_keyed(spark, rows, first_seen, LINE_KEY, ["batch_id", "_neg_seq"], BLOCK, pick_lowest=True)
+
+    writer = landing_stream(spark, landing_dir, file_glob, max_files_per_trigger).writeStream.foreachBatch(update)
+    _run(writer, f"{root}/_checkpoints/alerts")
+    if table_exists(spark, first_seen):
         firsts = read_table(spark, first_seen).select(
             *LINE_KEY, F.to_date("OrderDate").alias("order_date"), F.to_date("ExtractedAt").alias("first_extracted")
         ).withColumn("lag_days", F.datediff("first_extracted", "order_date"))
@@ -130,9 +144,6 @@ def stream_late_line_alerts(spark: SparkSession, landing_dir: str, root: str, ma
         if table_exists(spark, alerts):
             late = insert_missing(read_table(spark, alerts), late, LINE_KEY)
         append(late, alerts)
-
-    writer = landing_stream(spark, landing_dir, file_glob, max_files_per_trigger).writeStream.foreachBatch(update)
-    _run(writer, f"{root}/_checkpoints/alerts")
     if not table_exists(spark, alerts):
         return spark.createDataFrame([], "SalesOrderID bigint, SalesOrderDetailID bigint, order_date date, "
                                          "first_extracted date, lag_days int")
@@ -159,9 +170,11 @@ def stream_daily_revenue(spark: SparkSession, landing_dir: str, root: str, file_
             *LINE_KEY, *VERSION_ORDER, F.to_date("OrderDate").alias("order_date"),
             round_money(F.col("LineTotal")).alias("revenue"),
         ).withColumn(BLOCK, block_of(block_size))
-        if not table_exists(spark, epoch_path):
+        if not has_mark(spark, epoch_path, COMPLETE):
+            publish_leftovers(spark, state, [BLOCK])
             if table_exists(spark, state):
-                old = read_table(spark, state).select(
+                blocks = [r[0] for r in newest.select(BLOCK).distinct().collect()]
+                old = read_table(spark, state).where(F.col(BLOCK).isin(blocks)).select(
                     *LINE_KEY, *[F.col(c).alias(f"_old_{c}") for c in [*VERSION_ORDER, "order_date", "revenue"]]
                 )
                 paired = newest.join(old, LINE_KEY, "left")
@@ -181,7 +194,8 @@ def stream_daily_revenue(spark: SparkSession, landing_dir: str, root: str, file_
             plus.unionByName(minus).groupBy("order_date").agg(
                 F.sum("revenue").cast(MONEY).alias("revenue"), F.sum("lines").cast("long").alias("lines")
             ).write.mode("overwrite").parquet(epoch_path)
-        merge_keyed(spark, newest, state, LINE_KEY, VERSION_ORDER, BLOCK, f"epoch-{epoch}")
+            set_mark(spark, epoch_path, COMPLETE)
+        merge_keyed(spark, newest, state, LINE_KEY, VERSION_ORDER, BLOCK)
 
     writer = landing_stream(spark, landing_dir, file_glob, max_files_per_trigger).writeStream.foreachBatch(update)
     _run(writer, f"{root}/_checkpoints/daily")
@@ -193,7 +207,11 @@ def stream_daily_revenue(spark: SparkSession, landing_dir: str, root: str, file_
 
 # --- queries over a source folder ------------------------------------------------------
 
-EXTRACT_FILE = "order_extract.parquet"
+def landed_extract(source_dir: str) -> str:
+    """The extract table in a folder, whether it is one file or a folder of files."""
+    return f"{source_dir.rstrip('/')}/order_extract.parquet*"
+
+
 LINE_VERSION_COLUMNS = [
     "SalesOrderID", "SalesOrderDetailID", "batch_id", "extract_seq", "ExtractedAt",
     "RevisionNumber", "Status", "OrderQty", "LineTotal",
@@ -202,23 +220,23 @@ LINE_VERSION_COLUMNS = [
 
 def run_stream_bronze_upsert(spark, source_dir):
     root = new_run_dir(spark, "stream_bronze")
-    return stream_bronze_upsert(spark, source_dir, root, file_glob=EXTRACT_FILE).select(*LINE_VERSION_COLUMNS)
+    return stream_bronze_upsert(spark, landed_extract(source_dir), root).select(*LINE_VERSION_COLUMNS)
 
 
 def run_stream_dedup_copies(spark, source_dir):
     root = new_run_dir(spark, "stream_dedup")
-    return stream_dedup_copies(spark, source_dir, root, file_glob=EXTRACT_FILE).select(
+    return stream_dedup_copies(spark, landed_extract(source_dir), root).select(
         "extract_seq", "batch_id", *[c for c in LINE_VERSION_COLUMNS if c not in ("extract_seq", "batch_id")]
     )
 
 
 def run_stream_order_status_latest(spark, source_dir):
-    return stream_order_status(spark, source_dir, new_run_dir(spark, "stream_status"), file_glob=EXTRACT_FILE)
+    return stream_order_status(spark, landed_extract(source_dir), new_run_dir(spark, "stream_status"))
 
 
 def run_stream_late_line_alerts(spark, source_dir):
-    return stream_late_line_alerts(spark, source_dir, new_run_dir(spark, "stream_alerts"), file_glob=EXTRACT_FILE)
+    return stream_late_line_alerts(spark, landed_extract(source_dir), new_run_dir(spark, "stream_alerts"))
 
 
 def run_stream_daily_revenue(spark, source_dir):
-    return stream_daily_revenue(spark, source_dir, new_run_dir(spark, "stream_daily"), file_glob=EXTRACT_FILE)
+    return stream_daily_revenue(spark, landed_extract(source_dir), new_run_dir(spark, "stream_daily"))
