@@ -1,17 +1,11 @@
-"""Co-occurrence counts of items in baskets, pre-aggregated inside each task.
+"""Co-occurrence counts of items in baskets.
 
-Baskets are sets of distinct items, one row per basket.  Each task counts
-the pairs (or triples) of its baskets in pandas and emits one row per
-distinct combination with its count; a final aggregate sums those partial
-counts.  What crosses the shuffle is bounded by the distinct combinations per
-task, never by the number of baskets, and a basket's work is bounded by its
-number of distinct items.
+Baskets are sets of distinct items, one row per basket.  Sets are built from
+a basket's own sorted items by ``explode`` and counted by an aggregate that
+combines inside each task, so the shuffle carries every distinct set once per
+task.  A larger set is only built from smaller ones that are frequent.
 """
 
-from itertools import combinations
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,42 +17,30 @@ def baskets(rows: DataFrame, basket: str, item: str) -> DataFrame:
     )
 
 
-def _combination_counts(size: int, keep: frozenset):
-    columns = [f"item_{i}" for i in range(size)]
+def _next_item(found: DataFrame, name: str) -> DataFrame:
+    """One row for each item in ``rest``, which then holds only the items after it."""
+    return found.select("*", F.posexplode("rest").alias("_place", name)).withColumn(
+        "rest", F.slice("rest", F.col("_place") + 2, F.size("rest"))
+    ).drop("_place")
+
+
+def _counted(found: DataFrame, columns: list) -> DataFrame:
+    return found.groupBy(*columns).agg(F.count(F.lit(1)).alias("orders"))
+
 
-    def count(batches):
-        totals = None
-        for batch in batches:
-            found = []
-            for items in batch["items"]:
-                chosen = [x for x in items if keep is None or x in keep]
-                if len(chosen) < size:
-                    continue
-                if size == 2:
-                    arr = np.asarray(chosen, dtype=np.int64)
-                    a, b = np.triu_indices(len(arr), k=1)
-                    found.append(np.stack([arr[a], arr[b]], axis=1))
-                else:
-                    found.append(np.array(list(combinations(chosen, size)), dtype=np.int64))
-            if not found:
-                continue
-            combos = pd.DataFrame(np.concatenate(found), columns=columns)
-            counted = combos.groupby(columns).size()
-            totals = counted if totals is None else totals.add(counted, fill_value=0)
-        if totals is not None:
-            out = totals.astype("int64").rename("orders").reset_index()
-            yield out
+def pair_counts(basket_rows: DataFrame) -> DataFrame:
+    """(item_0, item_1, orders): the baskets that hold each pair, items ascending."""
+    first = _next_item(basket_rows.select(F.col("items").alias("rest")), "item_0")
+    return _counted(_next_item(first, "item_1"), ["item_0", "item_1"])
 
-    return count, columns
 
+def triple_counts(basket_rows: DataFrame, pairs: DataFrame) -> DataFrame:
+    """(item_0, item_1, item_2, orders) of all triples whose three pairs are among ``pairs``."""
 
-def combination_counts(basket_rows: DataFrame, size: int, keep=None) -> DataFrame:
-    """Baskets holding each combination of ``size`` distinct items (items ascending).
+    def frequent(found: DataFrame, a: str, b: str) -> DataFrame:
+        return found.join(pairs.select(F.col("item_0").alias(a), F.col("item_1").alias(b)), [a, b], "left_semi")
 
-    ``keep`` optionally restricts baskets to a set of items first (the
-    frequent items of the level below, which any frequent set is made of).
-    """
-    fn, columns = _combination_counts(size, frozenset(keep) if keep is not None else None)
-    schema = ", ".join(f"{c} bigint" for c in columns) + ", orders bigint"
-    partial = basket_rows.select("items").mapInPandas(fn, schema)
-    return partial.groupBy(*columns).agg(F.sum("orders").cast("long").alias("orders"))
+    first = _next_item(basket_rows.select(F.col("items").alias("rest")), "item_0")
+    two = frequent(_next_item(first, "item_1"), "item_0", "item_1")
+    three = frequent(frequent(_next_item(two, "item_2"), "item_0", "item_2"), "item_1", "item_2")
+    return _counted(three, ["item_0", "item_1", "item_2"])

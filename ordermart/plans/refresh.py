@@ -18,7 +18,7 @@ from ordermart.operators.segment import segment_of
 from ordermart.plans.bronze import ingest, read_bronze
 from ordermart.plans.gold import FACT_REFERENCES, MARTS, load_mart
 from ordermart.plans.lines import open_lines
-from ordermart.plans.silver import enrich, split, with_local_amounts, write_silver
+from ordermart.plans.silver import enrich, flatten, split, with_local_amounts, write_silver
 from ordermart.rules import B2B, B2C, DEFAULT_COMPANY, LINE_KEY
 from ordermart.session import new_run_dir
 from ordermart.sources.extract import read_extract, table_path
@@ -80,16 +80,19 @@ def run_mart_refresh(spark, source_dir):
     return table_counts(spark, refresh(spark, table_path(source_dir, "order_extract"), root))
 
 
-def _build_segments(spark, source_dir, label):
-    root = new_run_dir(spark, label)
-    silver = write_silver(spark, open_lines(spark, source_dir), root)
-    return root, silver
+def build_marts(spark: SparkSession, source_dir: str, root: str, segments=(B2C, B2B), only: str = None) -> dict:
+    """Load the segments' star schemas, or one table of each, from the folder's current lines.
+
+    Survey and contact documents are parsed only for tables that have their fields.
+    """
+    documents = only in (None, "Dim_Customer")
+    parts = split(enrich(flatten(open_lines(spark, source_dir), documents)))
+    return {seg: load_mart(spark, parts[seg], mart_root(root, seg), MARTS[seg], only and [only]) for seg in segments}
 
 
 def _mart_load(spark, source_dir, segment):
-    root, silver = _build_segments(spark, source_dir, f"gold_{segment.lower()}_load")
-    paths = load_marts(spark, silver, root, segments=(segment,))[segment]
-    return table_counts(spark, paths)
+    root = new_run_dir(spark, f"gold_{segment.lower()}_load")
+    return table_counts(spark, build_marts(spark, source_dir, root, (segment,))[segment])
 
 
 def run_gold_b2c_load(spark, source_dir):
@@ -102,8 +105,7 @@ def run_gold_b2b_load(spark, source_dir):
 
 def _dimension(spark, source_dir, name, segments=(B2C, B2B)):
     """Load one table in each segment's mart and return its rows with a segment column."""
-    root, silver = _build_segments(spark, source_dir, name.lower())
-    marts = load_marts(spark, silver, root, segments=segments, only=[name])
+    marts = build_marts(spark, source_dir, new_run_dir(spark, name.lower()), segments, name)
     parts = [read_table(spark, marts[seg][name]).select(F.lit(seg).alias("segment"), "*") for seg in segments]
     return reduce(DataFrame.unionByName, parts)
 
@@ -137,9 +139,8 @@ def run_dim_customer_b2b(spark, source_dir):
 
 
 def _fact(spark, source_dir, segment):
-    root, silver = _build_segments(spark, source_dir, f"fact_{segment.lower()}")
-    paths = load_marts(spark, silver, root, segments=(segment,))[segment]
-    return read_table(spark, paths[MARTS[segment][-1].name])
+    name = MARTS[segment][-1].name
+    return _dimension(spark, source_dir, name, (segment,)).drop("segment")
 
 
 def run_fact_sales_b2c(spark, source_dir):
@@ -168,8 +169,7 @@ def integrity(spark: SparkSession, marts: dict) -> DataFrame:
 
 
 def run_mart_integrity_check(spark, source_dir):
-    root, silver = _build_segments(spark, source_dir, "mart_integrity")
-    return integrity(spark, load_marts(spark, silver, root))
+    return integrity(spark, build_marts(spark, source_dir, new_run_dir(spark, "mart_integrity")))
 
 
 # --- daily refresh, replayed -------------------------------------------------------

@@ -80,38 +80,43 @@ def survey_fields(doc) -> dict:
 
 
 def with_document_fields(df: DataFrame, contact: bool = True, survey: bool = True) -> DataFrame:
-    """Add the contact and/or survey fields, parsing each distinct document pair once."""
+    """Add the contact and/or survey fields, parsing each distinct document pair once.
+
+    Documents repeat on all of a customer's lines.  They are matched by digests,
+    so their text is neither sorted nor compared; lines without documents are
+    spread by a salt, and adaptive execution splits a customer with very many.
+    """
     docs = ([CONTACT] if contact else []) + ([SURVEY] if survey else [])
     fields = {}
     if contact:
         fields.update(contact_fields(F.col(CONTACT)))
     if survey:
         fields.update(survey_fields(F.col(SURVEY)))
-    has_doc = F.lit(False)
-    for d in docs:
-        has_doc = has_doc | F.col(d).isNotNull()
+    digests = {f"_digest_{d}": F.md5(F.col(d)) for d in docs}
+    has_doc = F.coalesce(*docs).isNotNull()
     parsed = (
         df.where(has_doc)
-        .select(*docs)
-        .distinct()
-        .select(*[F.col(d).alias(f"_doc_{d}") for d in docs], *[v.alias(k) for k, v in fields.items()])
-        .withColumn("_salt", F.lit(0))
+        .select(*docs, *[v.alias(k) for k, v in digests.items()])
+        .groupBy(*digests)
+        .agg(*[F.first(d).alias(d) for d in docs])
+        .select(*[F.col(k).alias(f"_own{k}") for k in digests], *[v.alias(k) for k, v in fields.items()])
+        .withColumn("_own_salt", F.lit(0))
     )
-    salt = F.when(has_doc, F.lit(0)).otherwise(F.pmod(F.xxhash64(*LINE_KEY), F.lit(SALT_BUCKETS)))
-    keyed = df.withColumn("_salt", salt)
-    cond = keyed["_salt"] == parsed["_salt"]
-    for d in docs:
-        cond = cond & keyed[d].eqNullSafe(parsed[f"_doc_{d}"])
-    joined = keyed.join(parsed, cond, "left")
-    return joined.drop(keyed["_salt"], parsed["_salt"], *[f"_doc_{d}" for d in docs])
+    salt = F.when(has_doc, F.lit(0)).otherwise(F.pmod(F.xxhash64(*LINE_KEY), F.lit(SALT_BUCKETS)) + 1)
+    keyed = df.withColumns({"_salt": salt, **digests})
+    same = F.col("_salt") == F.col("_own_salt")
+    for name in digests:
+        same = same & F.col(name).eqNullSafe(F.col(f"_own{name}"))
+    return keyed.join(parsed, same, "left").drop("_salt", "_own_salt", *digests, *[f"_own{k}" for k in digests])
 
 
-def flatten(bronze: DataFrame) -> DataFrame:
+def flatten(bronze: DataFrame, documents: bool = True) -> DataFrame:
     """Flattened silver rows: every bronze column plus the fifteen XML fields.
 
     Order numbers lose their one leading 'SO' / 'PO', the four timestamps
     become calendar dates, and both XML columns are kept.  The order's time is
-    kept beside its date, to tell which of a day's orders came first.
+    kept beside its date, to tell which of a day's orders came first.  Without ``documents`` the XML fields are
+    left out.
     """
     cleaned = bronze.withColumns(
         {
@@ -121,7 +126,7 @@ def flatten(bronze: DataFrame) -> DataFrame:
             **{c: F.to_date(F.col(c)) for c in DATE_COLUMNS},
         }
     )
-    return with_document_fields(cleaned)
+    return with_document_fields(cleaned) if documents else cleaned
 
 
 def email_promotion_label(code, company: str = DEFAULT_COMPANY):
