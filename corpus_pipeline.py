@@ -16,8 +16,11 @@ from ordermart.session import new_run_dir
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents whose language cannot be told; the others get the predicted one."""
-    found = language_id.identify_language(docs, language_id.learn_dictionaries(docs), carry=["text", "source", "n_chars"])
-    return found.where("not rejected").select("doc_id", "text", F.col("lang_pred").alias("lang"), "source", "n_chars")
+    others = [name for name in docs.columns if name not in ("doc_id", "text")]
+    rows = docs.select("doc_id", "text", F.struct(*others).alias("others"))
+    found = language_id.identify_language(rows, language_id.learn_dictionaries(docs), carry=["text", "others"])
+    kept = {name: F.col("others")[name] for name in others} | {"lang": F.col("lang_pred")}
+    return found.where("not rejected").select(*[kept.get(name, F.col(name)).alias(name) for name in docs.columns])
 
 
 def drop_exact_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

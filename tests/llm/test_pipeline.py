@@ -1,5 +1,7 @@
 """The corpus pipeline on a folder of tables."""
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 from ordermart.llm.queries import table
 
@@ -16,6 +18,13 @@ def test_stages_only_drop_documents_and_keep_their_columns(spark, small_dir):
     assert {r.doc_id for r in tokens.collect()} == {r.doc_id for r in docs.collect()}
 
 
+def test_stages_pass_on_columns_that_clash_with_their_own(spark, small_dir):
+    docs = table(spark, small_dir, "documents").withColumns({name: F.lit(None).cast("string") for name in ("score", "simhash", "_id", "keep_id")})
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        kept = stage(spark, docs, small_dir)
+        assert kept.columns == docs.columns and kept.count() > 0
+
+
 def test_stages_take_empty_documents(spark, small_dir):
     docs = table(spark, small_dir, "documents").limit(0)
     for _, stage in corpus_pipeline.STAGES:
