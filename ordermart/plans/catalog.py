@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from ordermart.functions.money import MONEY
 from ordermart.plans.gold import FACT_REFERENCES, MARTS
-from ordermart.plans.refresh import build_marts
+from ordermart.plans.refresh import build_marts, refresh
 from ordermart.rules import B2B, B2C, LINE_KEY
 from ordermart.session import new_run_dir
+from ordermart.sources.extract import table_path
 
 
 def publish(spark: SparkSession, tables: dict, database: str) -> dict:
@@ -31,6 +32,29 @@ def publish_marts(spark: SparkSession, marts: dict, database: str) -> dict:
     return publish(spark, {f"{seg}.{name}": path for seg, paths in marts.items() for name, path in paths.items()}, database)
 
 
+def column_profile(spark: SparkSession, names: dict) -> DataFrame:
+    """Rows, NULLs and distinct values of every column of published tables ({label: full name}), one pass per table."""
+    parts = []
+    for label, name in names.items():
+        table = spark.table(name)
+        counts = table.agg(*[
+            F.struct(F.lit(label).alias("table_name"), F.lit(column).alias("column_name"), F.lit(place).alias("position"),
+                     F.count(F.lit(1)).alias("row_count"), F.count_if(F.col(column).isNull()).alias("null_count"),
+                     F.count_distinct(F.col(column)).alias("distinct_count")).alias(f"c{place}")
+            for place, column in enumerate(table.columns, 1)
+        ])
+        parts.append(counts.select(F.inline(F.array(*counts.columns))))
+    return reduce(DataFrame.unionByName, parts)
+
+
+def run_mart_column_profile(spark, source_dir):
+    """Refresh everything, publish bronze, silver and gold by name, and profile the columns of both marts."""
+    root = new_run_dir(spark, "mart_column_profile")
+    tables = refresh(spark, table_path(source_dir, "order_extract"), root)
+    names = publish(spark, tables, f"sales_{root.rsplit('-', 1)[-1]}")
+    return column_profile(spark, {label: name for label, name in names.items() if "." in label})
+
+
 # Attributes to group by: the dimension that has each, and how it follows from its columns.
 SALES_BY = {
     "Year": ("Dim_Date", lambda: F.col("Year")),

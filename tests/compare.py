@@ -5,7 +5,7 @@ from decimal import Decimal
 
 import duckdb
 
-SOURCE_TABLES = ["order_extract", "products", "territories", "currency_rates"]
+SOURCE_TABLES = ["order_extract", "order_resends", "products", "territories", "currency_rates"]
 
 
 def duck_rows(source_dir: str, sql: str):
