@@ -12,6 +12,7 @@ match that occurs again costs one dictionary lookup.
 """
 
 import base64
+import os
 from array import array
 from collections.abc import Iterator
 from functools import lru_cache
@@ -124,7 +125,12 @@ class ByteTokenizer:
 
 @lru_cache(maxsize=2)
 def tokenizer(rank_file: str) -> ByteTokenizer:
-    """The tokenizer of a rank file, built once per Python process."""
+    """The tokenizer of a rank file, built once per Python process.
+
+    Spark runs a task on every core, so the library gets no threads of its own:
+    each would hold on to memory of its own too.
+    """
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
     return ByteTokenizer(read_ranks(rank_file))
 
 
