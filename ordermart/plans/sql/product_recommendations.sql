@@ -18,6 +18,5 @@ WITH lines AS (
     WHERE NOT EXISTS (SELECT 1 FROM bought own WHERE own.CustomerID = bought.CustomerID AND own.ProductID = alike.ProductID)
     GROUP BY ALL HAVING score > 0
 )
-SELECT CustomerID, (row_number() OVER best)::int AS rank, ProductID, score
-FROM scores QUALIFY row_number() OVER best <= 5
-WINDOW best AS (PARTITION BY CustomerID ORDER BY score DESC, ProductID)
+SELECT CustomerID, (row_number() OVER (PARTITION BY CustomerID ORDER BY score DESC, ProductID))::int AS rank, ProductID, score
+FROM scores QUALIFY rank <= 5
