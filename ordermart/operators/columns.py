@@ -1,19 +1,9 @@
-"""Projection helpers: rename, derive, drop and fill."""
+"""Column clean-up: drop and fill."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def project(df: DataFrame, mapping: dict) -> DataFrame:
-    """Select ``{output name: column or input name}`` in the given order."""
-    return df.select(*[(F.col(v) if isinstance(v, str) else v).alias(k) for k, v in mapping.items()])
-
-
-def derive(df: DataFrame, mapping: dict) -> DataFrame:
-    """Add or replace columns in one projection."""
-    return df.withColumns(mapping)
-
-
 def drop_columns(df: DataFrame, names: list) -> DataFrame:
     """Remove the listed columns; names that are not columns are ignored."""
     return df.drop(*names)
@@ -29,7 +19,3 @@ def fill_defaults(df: DataFrame, defaults: dict) -> DataFrame:
             if name in types
         }
     )
-
-
-def null_safe_equal(a: Column, b: Column) -> Column:
-    return a.eqNullSafe(b)

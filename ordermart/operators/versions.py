@@ -38,7 +38,3 @@ def last_per_key(df: DataFrame, keys: list, order: list, columns: list) -> DataF
     values = F.struct(*[F.col(c) for c in columns])
     picked = df.groupBy(*keys).agg(F.max_by(values, ordering).alias("_last"))
     return picked.select(*keys, *[F.col("_last")[c].alias(c) for c in columns])
-
-
-def struct_order(*cols: str) -> Column:
-    return F.struct(*[F.col(c) for c in cols])

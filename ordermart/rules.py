@@ -59,17 +59,7 @@ NULL_DEFAULTS = {
     "MiddleName": "",
 }
 
-# Survey fields of the Demographics XML, read as text and as integers.
-SURVEY_TEXT_FIELDS = [
-    "DateFirstPurchase",
-    "BirthDate",
-    "MaritalStatus",
-    "YearlyIncome",
-    "Gender",
-    "Education",
-    "Occupation",
-    "CommuteDistance",
-]
+# Survey fields of the Demographics XML that are read as integers; the others are text.
 SURVEY_INT_FIELDS = [
     "TotalPurchaseYTD",
     "TotalChildren",
