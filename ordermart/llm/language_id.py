@@ -39,8 +39,10 @@ def learn_dictionaries(
     """One raw-content dictionary per language, from a bounded sample of labelled documents.
 
     The sample is the ``sample_docs`` different texts of each language with the
-    lowest hash, and of each its first ``SAMPLE_CHARS`` characters, so a dictionary stays within a few hundred kilobytes.  All are cut
-    to the shortest one's length, for a longer one would win by its length.  Rows without a language or text are ignored.
+    lowest hash, and of each its first ``SAMPLE_CHARS`` characters, so a dictionary stays within a few hundred kilobytes.  Each keeps
+    all of its text.  Spaces in front bring the shorter ones to the longest one's length, for the compressor's settings
+    and the cost of a match follow from a dictionary's length.  Rows without a language or text are ignored, and so
+    are languages whose sample has no word.
     """
     labelled = docs.where(F.col(lang).isNotNull() & (F.length(text) > 0))
     sizes = {row[0]: row[1] for row in labelled.groupBy(lang).count().collect()}
@@ -63,8 +65,8 @@ def learn_dictionaries(
     for row in picked.collect():
         parts.setdefault(row["lang"], set()).add(plain(row["text"]))
     contents = {name: b" ".join(sorted(texts)) for name, texts in sorted(parts.items())}
-    shortest = min(map(len, contents.values()))
-    return {name: content[:shortest] for name, content in contents.items()}
+    longest = max(map(len, contents.values()))
+    return {name: content.rjust(longest) for name, content in contents.items() if content}
 
 
 class Identifier:

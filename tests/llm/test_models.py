@@ -29,6 +29,18 @@ def test_language_of_odd_texts(spark):
     assert {r.lang_pred for r in language_id.identify_language(docs, {}).collect()} == {"und"}
 
 
+def test_languages_with_one_document_do_not_disturb_the_others(spark):
+    # Two languages of made-up words, and two more with a single short document each.
+    draw = random.Random(1)
+    words = {lang: ["".join(draw.choices(letters, k=draw.randint(2, 8))) for _ in range(300)] for lang, letters in (("aa", "aeioulnrst"), ("bb", "aeioudgkmz"))}
+    texts = [(lang, " ".join(draw.choices(own, k=60))) for lang, own in words.items() for _ in range(300)]
+    docs = spark.createDataFrame([(i, *row) for i, row in enumerate([*texts, ("cc", "12 %%"), ("dd", "xyx wyw")])], "doc_id long, lang string, text string")
+    learned = language_id.learn_dictionaries(docs.where("doc_id % 2 = 0 or doc_id >= 600"))
+    assert set(learned) == {"aa", "bb", "dd"}
+    found = language_id.identify_language(docs.where("doc_id % 2 = 1 and doc_id < 600"), learned, carry=["lang"]).collect()
+    assert sum(r.lang_pred == r.lang and not r.rejected for r in found) >= 0.98 * len(found) == 0.98 * 300
+
+
 def test_toxicity_of_held_out_documents(spark, medium_dir):
     labels = table(spark, medium_dir, "labels")
     rows = document_toxicity(spark, medium_dir).where("held_out").join(labels, "doc_id").select("toxic", "predicted").collect()
