@@ -3,7 +3,8 @@
 ``STAGES`` are applied in order.  Each takes the session, the documents that
 the stage before kept, and the folder of source tables; its result is written
 as Parquet to the shared folder and read back for the next one, so a lost
-executor never repeats more than one stage.
+executor never repeats more than one stage.  Documents may lack an id or share
+one: stages drop rows, not ids.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 
 from ordermart.llm import byte_bpe, decontaminate, exact_dedup, language_id, simhash
 from ordermart.llm.queries import benchmark_items, rank_file, table
+from ordermart.llm.row_keys import ROW, with_row_keys
 from ordermart.session import new_run_dir
 
 
@@ -25,20 +27,23 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def drop_exact_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first document of each text."""
-    dropped = exact_dedup.exact_duplicates(docs).where("not kept").select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti")
+    rows = with_row_keys(docs)
+    dropped = exact_dedup.exact_duplicates(rows, ROW).where("not kept").select(ROW)
+    return rows.join(dropped, ROW, "left_anti").drop(ROW)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first document of each group of near duplicates."""
-    groups = simhash.near_duplicates(docs, shingle_words=3, max_bits=2)
-    return docs.join(groups.where("doc_id != component_id").select("doc_id"), "doc_id", "left_anti")
+    rows = with_row_keys(docs)
+    groups = simhash.near_duplicates(rows, shingle_words=3, max_bits=2, key=ROW)
+    return rows.join(groups.where(F.col(ROW) != F.col("component_id")).select(ROW), ROW, "left_anti").drop(ROW)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that contain a benchmark item."""
-    found = decontaminate.contaminated_documents(docs, benchmark_items(spark, sf_dir)).select("doc_id")
-    return docs.join(found, "doc_id", "left_anti")
+    rows = with_row_keys(docs)
+    found = decontaminate.contaminated_documents(rows, benchmark_items(spark, sf_dir), key=ROW).select(ROW)
+    return rows.join(found, ROW, "left_anti").drop(ROW)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -56,8 +56,9 @@ def near_duplicate_documents(spark: SparkSession, source_dir: str) -> DataFrame:
 def exact_duplicate_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     """The document that stays for each document's text, with the digest of the normalised text."""
     docs = table(spark, source_dir, "documents")
-    digests = docs.select("doc_id", exact_dedup.text_digest(F.col("text")).alias("text_sha256"))
-    return exact_dedup.exact_duplicates(docs).join(digests, "doc_id")
+    digests = docs.withColumn("text_sha256", exact_dedup.text_digest(F.col("text")))
+    found = exact_dedup.exact_duplicates(digests, carry=["text_sha256"])
+    return found.select("doc_id", "keep_id", "group_size", "kept", "text_sha256")
 
 
 def redacted_token_counts(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -50,6 +50,15 @@ def test_exact_duplicates(spark):
     assert exact_dedup.exact_duplicates(frame(spark, {})).collect() == []
 
 
+def test_exact_duplicates_of_repeated_rows_and_null_keys(spark):
+    rows = [(1, "a"), (1, "a"), (1, "b"), (None, "a"), (None, "c"), (None, "c"), (None, "d")]
+    docs = spark.createDataFrame([(*row, "x") for row in rows], "doc_id long, text string, part string")
+    found = sorted(map(tuple, exact_dedup.exact_duplicates(docs, carry=["text"]).collect()), key=repr)
+    expected = [(1, "a", 1, 3, True), (1, "a", 1, 3, False), (1, "b", 1, 1, True), (None, "a", 1, 3, False)]
+    expected += [(None, "c", None, 2, True), (None, "c", None, 2, False), (None, "d", None, 1, True)]
+    assert found == sorted(expected, key=repr)
+
+
 def test_text_digest(spark):
     row = frame(spark, {1: "a \t\n é"}).select(exact_dedup.text_digest("text")).first()
     assert row[0] == hashlib.sha256("a é".encode()).hexdigest()

@@ -29,3 +29,14 @@ def test_stages_take_empty_documents(spark, small_dir):
     docs = table(spark, small_dir, "documents").limit(0)
     for _, stage in corpus_pipeline.STAGES:
         assert stage(spark, docs, small_dir).count() == 0
+
+
+def test_repeated_rows_and_missing_ids_are_dropped_like_others(spark, small_dir):
+    item = table(spark, small_dir, "benchmark").first().text
+    text = lambda seed: " ".join(f"w{seed * i * i % 997}" for i in range(1, 80))  # made-up words
+    rows = [(1, text(3))] * 3 + [(None, text(3)), (None, text(5)), (None, text(5)), (2, text(7)), (2, text(11)), (None, f"{text(13)} {item}"), (None, text(7) + " ")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    for _, stage in corpus_pipeline.STAGES[1:4]:
+        docs = stage(spark, docs, small_dir).checkpoint()
+    kept = sorted((r.doc_id or 0, r.text.strip()) for r in docs.collect())
+    assert kept == sorted([(1, text(3)), (0, text(5)), (2, text(7)), (2, text(11))])
