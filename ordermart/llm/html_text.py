@@ -5,12 +5,16 @@ of text becomes one line with the number of tags in it.  Lines of running text
 have many characters for each tag; menus and link lists have few.  These
 ratios are smoothed with a Gaussian along the page, so that a short paragraph
 between long ones counts with them, and lines above a threshold form the
-content cluster.  The innermost element that holds nearly all of the cluster
-is the article, and all of its lines are kept in page order, short ones too.
+content cluster.  The smallest element that holds the whole cluster is the
+article, and all of its lines are kept in page order, short ones too.  Where
+the page marks its article with an ``article`` or ``main`` element, that element
+is taken instead, the one with most of the cluster if there are several.
 
 Elements that are never part of an article (menus, page headers and footers,
 sidebars, forms, scripts, adverts, notices, reader comments) are left out by
-their tag, role, class or id.
+their tag, role, class or id.  A role, class or id alone does not leave out an
+element that holds the page's article or nearly all of its running text: it
+then names the page's layout.
 """
 
 import math
@@ -36,9 +40,11 @@ _HOLDERS = frozenset("article body div header main section table td ul ol dl blo
 _BREAKS = frozenset(
     "address caption center dd dt figcaption h1 h2 h3 h4 h5 h6 head hr html li p pre summary tbody tfoot th thead tr".split()
 )
-# Words in a class, id or role that mark an element as something other than the article.
+# Holders that are part of an article rather than all of it.
+_PARTS = frozenset("table ul ol dl blockquote figure details".split())
+# Words in a class, id or role that mark an element as something other than the article; "has-sidebar" does not.
 _MARKED = re.compile(
-    r"(?<![a-z])(?:ads?|adverts?|advertisement|banner|breadcrumbs?|comments?|cookies?|consent|disqus|footer|masthead|menu|"
+    r"(?<![a-z])(?<![^a-z]has[-_])(?<![^a-z]no[-_])(?<![^a-z]with[-_])(?:ads?|adverts?|advertisement|banner|breadcrumbs?|comments?|cookies?|consent|disqus|footer|masthead|menu|"
     r"modal|nav|navbar|navigation|newsletter|notice|pagination|popup|promo|promotion|related|share|sharing|sidebar|"
     r"social|sponsor|sponsored|subscribe|widget)(?![a-z])"
 )
@@ -55,6 +61,8 @@ class _Lines(HTMLParser):
         self.parts: list[str] = []
         self.tags = 1
         self.articles: set[int] = set()
+        self.marked: set[int] = set()
+        self.holders: dict[int, str] = {0: ""}
         self.elements = 0
 
     def end_line(self) -> None:
@@ -72,8 +80,10 @@ class _Lines(HTMLParser):
             named = " ".join(v.lower() for k, v in attrs if v and k in ("class", "id", "role")) if attrs else ""
             inside = not self.articles.isdisjoint(path)
             dropped = dropped or tag in _DROPPED or tag == "header" and not inside
-            dropped = dropped or bool(named and tag not in _ARTICLE and tag != "body" and _MARKED.search(named))
             self.elements += 1
+            self.holders[self.elements] = tag
+            if named and tag not in _ARTICLE and tag != "body" and _MARKED.search(f" {named}"):
+                self.marked.add(self.elements)
             if tag in _ARTICLE and not dropped:
                 self.articles.add(self.elements)
             self.open.append((tag, dropped, (*path, self.elements)))
@@ -111,6 +121,44 @@ def _smoothed(ratios: list[float], spread: float) -> list[float]:
     return out
 
 
+def _cluster(lines: list[tuple[str, int, tuple[int, ...]]], spread: float) -> tuple[dict[int, int], list[tuple[int, ...]]]:
+    """Characters of the content cluster in every element, and the paths of its lines that are dense by themselves."""
+    ratios = [len(text) / tags for text, tags, _ in lines]
+    smooth = _smoothed(ratios, spread)
+    threshold = sum(smooth) / len(smooth) / 2
+    weight: dict[int, int] = {}
+    dense = []
+    for (text, _, path), own, ratio in zip(lines, ratios, smooth, strict=True):
+        if ratio >= threshold:
+            for element in path:
+                weight[element] = weight.get(element, 0) + len(text)
+            if own >= threshold:
+                dense.append(path)
+    return weight, dense
+
+
+def _around_text(parser: _Lines) -> set[int]:
+    """The elements that hold nearly all text of the page's ``article`` or ``main`` element, or of a page without one.
+
+    It is the one with most text of its own.  One inside a marked element, as
+    reader comments are, needs far more text than the others.
+    """
+    own: dict[tuple[int, ...], list[tuple[int, tuple[int, ...]]]] = {}
+    for text, _, path in parser.lines:
+        inner = max((i for i, e in enumerate(path) if e in parser.articles), default=0)
+        own.setdefault(path[: inner + 1], []).append((len(text), path))
+
+    def rank(place: tuple[int, ...]) -> tuple[bool, float]:
+        share = 1 if parser.marked.isdisjoint(place) else 1 - NEARLY_ALL
+        return len(place) > 1, share * sum(size for size, _ in own[place])
+
+    held: dict[int, int] = {}
+    for size, path in own[max(own, key=rank)]:
+        for element in path:
+            held[element] = held.get(element, 0) + size
+    return {element for element, size in held.items() if size >= NEARLY_ALL * held[0]}
+
+
 def article_blocks(html: str | None, spread: float = SPREAD) -> list[str]:
     """The blocks of a page's main text in page order, with white space collapsed; none for null or empty pages."""
     parser = _Lines()
@@ -120,13 +168,12 @@ def article_blocks(html: str | None, spread: float = SPREAD) -> list[str]:
     lines = parser.lines
     if not lines:
         return []
-    smooth = _smoothed([len(text) / tags for text, tags, _ in lines], spread)
-    threshold = sum(smooth) / len(smooth) / 2
-    weight: dict[int, int] = {}
-    for (text, _, path), ratio in zip(lines, smooth, strict=True):
-        if ratio >= threshold:
-            for element in path:
-                weight[element] = weight.get(element, 0) + len(text)
+    if parser.marked:
+        left_out = parser.marked - _around_text(parser)
+        lines = [line for line in lines if left_out.isdisjoint(line[2])]
+        if not lines:
+            return []
+    weight, dense = _cluster(lines, spread)
     marked = [element for element in parser.articles if element in weight]
     if marked:
         article = max(marked, key=lambda e: (weight[e], -e))

@@ -61,6 +61,13 @@ def test_broken_archives_and_records_are_reported(spark, scratch):
 ARTICLE = "".join(f"<p>Paragraph {i} of the article has a good number of words &amp; says something.</p>" for i in range(5))
 TEXT = [f"Paragraph {i} of the article has a good number of words & says something." for i in range(5)]
 
+WRAPPERS = ["layout has-sidebar", "no-sidebar", "content-with-sidebar", "with-comments", "sidebar layout"]
+PARTS = {
+    "ul": "<ul>" + ARTICLE.replace("<p>", "<li>").replace("</p>", "</li>") + "</ul>",
+    "blockquote": f"<blockquote>{ARTICLE}</blockquote>",
+    "table": "<table>" + ARTICLE.replace("<p>", "<tr><td>").replace("</p>", "</td></tr>") + "</table>",
+}
+
 
 @pytest.mark.parametrize(
     ("html", "expected"),
@@ -69,6 +76,10 @@ TEXT = [f"Paragraph {i} of the article has a good number of words & says somethi
         (f"<title>T</title><nav><a>x</a></nav><article><h1>Head</h1>{ARTICLE}<p>End.</article><footer>f</footer>", ["Head", *TEXT, "End."]),
         (f"<div class='menu'><a>x</a></div><div id=a>{ARTICLE}</div><div class=comments><p>I disagree with this article a lot.</div>", TEXT),
         (f"<header>H</header><main>{ARTICLE}<form>f<input></form><aside>a</aside></main><script>'<p>no'</script>", TEXT),
+        *[(f"<nav>n</nav><div class='{name}'><article>{ARTICLE}</article><div class=sidebar>s</div></div>", TEXT) for name in WRAPPERS],
+        *[(f"<nav>n</nav><div class='{name}'>{ARTICLE}<div class=sidebar>s</div></div>", TEXT) for name in WRAPPERS],
+        (f"<main><article>{ARTICLE}</article><div class=comments><article><p>{'A long comment. ' * 50}</article></div></main>", TEXT),
+        (f"<table><tr><td><a>x</a><td>{ARTICLE}</table>", TEXT),
         ("<article><p><b>One.<br><p>Two\n\t words<br>more</article>", ["One.", "Two words more"]),
     ],
 )
