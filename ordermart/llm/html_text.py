@@ -178,7 +178,10 @@ def article_blocks(html: str | None, spread: float = SPREAD) -> list[str]:
     if marked:
         article = max(marked, key=lambda e: (weight[e], -e))
     else:
-        article = max(e for e in weight if weight[e] >= NEARLY_ALL * weight[0])
+        shared = [e for e in dense[0] if all(e in path for path in dense)] if dense else [0]
+        parts = [i for i, e in enumerate(shared) if parser.holders[e] in _PARTS]
+        cell = parser.holders[shared[-1]] == "td" and len(dense) > 1
+        article = shared[-1] if cell or not parts else shared[parts[0] - 1]
     return [text for text, _, path in lines if article in path]
 
 

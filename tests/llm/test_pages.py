@@ -78,6 +78,8 @@ PARTS = {
         (f"<header>H</header><main>{ARTICLE}<form>f<input></form><aside>a</aside></main><script>'<p>no'</script>", TEXT),
         *[(f"<nav>n</nav><div class='{name}'><article>{ARTICLE}</article><div class=sidebar>s</div></div>", TEXT) for name in WRAPPERS],
         *[(f"<nav>n</nav><div class='{name}'>{ARTICLE}<div class=sidebar>s</div></div>", TEXT) for name in WRAPPERS],
+        *[(f"<ul class=menu><li>m</ul><div><h1>Head</h1><p>Lead.</p>{PARTS[tag]}<p>End.</p></div><p>f", ["Head", "Lead.", *TEXT, "End."]) for tag in PARTS],
+        (f"<div>{ARTICLE}<ul>{'<li>A point of the list that is about as long as a paragraph is.' * 40}</ul><p>End.</div>", [*TEXT, *["A point of the list that is about as long as a paragraph is."] * 40, "End."]),
         (f"<main><article>{ARTICLE}</article><div class=comments><article><p>{'A long comment. ' * 50}</article></div></main>", TEXT),
         (f"<table><tr><td><a>x</a><td>{ARTICLE}</table>", TEXT),
         ("<article><p><b>One.<br><p>Two\n\t words<br>more</article>", ["One.", "Two words more"]),
