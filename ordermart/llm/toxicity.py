@@ -14,7 +14,6 @@ from its two most toxic words, calibrated on labelled texts.
 
 import re
 import string
-from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -29,7 +28,7 @@ LANDMARKS = 256
 DECAY = 0.6
 REACH = 5
 MIN_CONTEXTS = 3
-CONTEXT_SHARE = 1 / 150
+MIN_RATE = 10
 REMEMBERED = 500_000
 _LETTERS = 64
 _CLASS = np.array([b - 96 if 97 <= b <= 122 else 0 if b < 128 else 32 + b % 32 for b in range(256)], np.int64)
@@ -134,30 +133,57 @@ class ToxicityModel:
         return 1 / (1 + np.exp(-np.clip(inner, -30, 30)))
 
 
+def _marking_words(texts: list[str], toxic: list[bool]) -> tuple[list[bytes], list[bytes]]:
+    """(words that mark toxic texts, other words of clean texts), the most telling and the most frequent first.
+
+    A word marks toxic texts when it is at least ``MIN_RATE`` times as frequent
+    there as in clean ones and chance does not explain it (a likelihood ratio
+    beyond the number of words), so single clean texts that quote an insult or
+    have a wrong label do not hide it.  Texts with a word found are then set
+    aside and the others searched again, where rarer insults stand out.  In
+    toxic texts only different words before a word count, so that copies of a
+    text do not count twice, and two for each text at most, so that a long text
+    does not decide alone.
+    """
+    numbers: dict[bytes, int] = {}
+    rows = [np.array([numbers.setdefault(w, len(numbers)) for w in words_of(text)], np.int64) for text in texts]
+    words, size = list(numbers), len(numbers)
+    left = [row for row, marked in zip(rows, toxic, strict=True) if marked and len(row)]
+    clean = np.zeros(size)
+    for row, marked in zip(rows, toxic, strict=True):
+        if not marked:
+            np.add.at(clean, row, 1)
+    long = np.fromiter((len(w) > 2 for w in words), bool, size)
+    marking: list[int] = []
+    while left and clean.any():
+        after = np.concatenate(left)
+        before = np.concatenate([np.append(-1, row[:-1]) for row in left]) + 1
+        contexts = np.bincount(np.unique(after * (size + 1) + before) // (size + 1), minlength=size)
+        spread = np.bincount(np.concatenate([np.unique(row) for row in left]), minlength=size)
+        contexts = np.minimum(contexts, 2 * spread)
+        base = len(after) / (len(after) + clean.sum())
+        share = contexts / np.maximum(1, contexts + clean)
+        telling = contexts * np.log(np.maximum(share, 1e-12) / base) + clean * np.log(np.maximum(1 - share, 1e-12) / (1 - base))
+        found = long & (spread > 1) & (contexts >= MIN_CONTEXTS) & (telling > np.log(size))
+        found &= contexts * clean.sum() >= MIN_RATE * clean * len(after)
+        if not found.any():
+            break
+        marking += sorted(np.flatnonzero(found).tolist(), key=lambda i: (-telling[i], words[i]))
+        left = [row for row in left if not found[row].any()]
+    ordinary = set(np.flatnonzero(clean).tolist()).difference(marking)
+    return [words[i] for i in marking], [words[i] for i in sorted(ordinary, key=lambda i: (-clean[i], words[i]))]
+
+
 def fit(texts: list[str], toxic: list[bool], landmarks: int = LANDMARKS) -> ToxicityModel:
     """Train on texts with their labels.
 
-    Labels mark whole texts.  The words that mark toxic sentences are those
-    found after many different words in toxic texts (``CONTEXT_SHARE`` of the
-    number of toxic texts, ``MIN_CONTEXTS`` at least) and never in clean ones;
-    copies of a text add no new neighbours and so do not count twice.
+    Labels mark whole texts, of which one or two words are toxic.  The machine
+    therefore learns from the words that set toxic texts apart and from ordinary
+    ones, and its scores are calibrated on the labelled texts.
     """
-    contexts: dict[bytes, set[bytes]] = defaultdict(set)
-    ordinary: dict[bytes, int] = defaultdict(int)
-    for text, marked in zip(texts, toxic, strict=True):
-        words = words_of(text)
-        if marked:
-            for before, word in zip([b"", *words], words, strict=False):
-                contexts[word].add(before)
-        else:
-            for word in set(words):
-                ordinary[word] += 1
-    enough = max(MIN_CONTEXTS, sum(toxic) * CONTEXT_SHARE)
-    marking = [w for w, before in contexts.items() if len(before) >= enough and w not in ordinary and len(w) > 2]
-    marking.sort(key=lambda w: (-len(contexts[w]), w))
-    if not marking or not ordinary:
+    marking, common = _marking_words(texts, toxic)
+    if not marking or not common:
         return ToxicityModel(np.zeros(_LETTERS**3), 0.0, np.array([0.0, 0.0, -5.0]))
-    common = sorted(ordinary, key=lambda w: (-ordinary[w], w))
     common = common[:3000] + common[3000 :: max(1, len(common) // 9000)]
     chosen = marking[: landmarks // 2] + common[:: max(1, 2 * len(common) // landmarks)]
     between = _kernel(chosen, chosen)

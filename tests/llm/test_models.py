@@ -58,6 +58,19 @@ def test_toxicity_tolerates_inserted_and_spaced_letters():
     assert (model.score([sentence() for _ in range(50)] + [None, "", "!"]) < 0.5).all()
 
 
+def test_toxicity_learns_insults_that_are_rare_or_stand_in_clean_texts():
+    # Sentences with mild insults, made up for the test; one is frequent and sometimes quoted, the others are in few texts each.
+    draw = random.Random(1)
+    words = ["".join(draw.choice("aeioulnrst") for _ in range(draw.randint(2, 8))) for _ in range(400)]
+    sentence = lambda *more: " ".join(draw.sample([*draw.choices(words, k=12), *more], 12 + len(more)))  # shuffled words
+    rare = ["dimwit", "chump", "fathead", "buffoon"]
+    toxic = [sentence("blockhead") for _ in range(1500)] + [sentence(insult) for insult in rare for _ in range(8)]
+    clean = [sentence() for _ in range(3000)] + [sentence("blockhead") for _ in range(5)]
+    model = toxicity.fit([*toxic, *clean], [True] * len(toxic) + [False] * len(clean))
+    assert (model.score([sentence(insult) for insult in ("blockhead", *rare)]) > 0.7).all()
+    assert (model.score([sentence() for _ in range(50)]) < 0.5).all()
+
+
 def test_training_without_labels_calls_nothing_toxic():
     assert toxicity.fit([], []).score(["anything", None]).max() < 0.1
 
