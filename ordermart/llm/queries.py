@@ -10,7 +10,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermart.llm import (
-    byte_bpe, decontaminate, exact_dedup, html_text, language_id, repeated_spans, simhash, token_counts, toxicity, warc,
+    byte_bpe, decontaminate, exact_dedup, html_text, language_id, phrases, quality_rules, repeated_spans, simhash,
+    token_counts, toxicity, warc,
 )
 from ordermart.session import new_run_dir
 
@@ -133,3 +134,18 @@ def document_languages(spark: SparkSession, source_dir: str) -> DataFrame:
     return language_id.identify_language(docs, learned).select(
         "doc_id", (fold("doc_id", 4) == 2).alias("held_out"), "lang_pred", "score", "margin", "rejected"
     )
+
+
+def document_phrases(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words belong together most."""
+    return phrases.collocations(table(spark, source_dir, "documents"), min_count=30, top=2000)
+
+
+def document_quality(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Measures of every document, the filter on length and repetition, and which documents stay."""
+    judged = quality_rules.judge_quality(table(spark, source_dir, "documents"))
+    failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
+    return judged.select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", failed.alias("base_failed"),
+        (~failed & (F.col("quality") >= 0.5)).alias("kept"), "quality",
+    )
