@@ -45,10 +45,12 @@ def learn_dictionaries(
     are languages whose sample has no word.
     """
     labelled = docs.where(F.col(lang).isNotNull() & (F.length(text) > 0))
-    sizes = {row[0]: row[1] for row in labelled.groupBy(lang).count().collect()}
+    # Copies of a text share one draw, so that only different texts count.
+    different = F.approx_count_distinct(F.xxhash64(text)).alias("texts")
+    sizes = {row[0]: max(1, row[1]) for row in labelled.groupBy(lang).agg(different).collect()}
     if not sizes:
         return {}
-    # A draw is uniform over all longs; far more rows than wanted lie below this bound, and few others.
+    # A draw is uniform over all longs; far more texts than wanted lie below this bound, and few others.
     below = F.create_map(*[
         F.lit(x) for name, size in sizes.items()
         for x in (name, min(2**63 - 1, -(2**63) + 2**64 * 8 * sample_docs // size))

@@ -41,6 +41,20 @@ def test_languages_with_one_document_do_not_disturb_the_others(spark):
     assert sum(r.lang_pred == r.lang and not r.rejected for r in found) >= 0.98 * len(found) == 0.98 * 300
 
 
+def test_a_language_of_many_copies_is_learned(spark):
+    # Made-up words: few texts of one language, repeated very often, beside many different ones of another.
+    draw = random.Random(2)
+    words = {lang: ["".join(draw.choices(letters, k=draw.randint(2, 8))) for _ in range(300)] for lang, letters in (("aa", "aeioulnrst"), ("bb", "aeioudgkmz"))}
+    texts = {lang: [" ".join(draw.choices(own, k=60)) for _ in range(n)] for (lang, own), n in zip(words.items(), (20, 600), strict=True)}
+    rows = spark.createDataFrame([(lang, text) for lang, own in texts.items() for text in own], "lang string, text string")
+    copies = spark.range(100_000).selectExpr("id", "id % 20 as n").join(rows.where("lang = 'aa'").selectExpr("text", "lang", "row_number() over (order by text) - 1 as n"), "n")
+    docs = copies.select("lang", "text").unionByName(rows.where("lang = 'bb'"))
+    learned = language_id.learn_dictionaries(docs)
+    assert len({len(content.split()) for content in learned.values()}) == 2 and len(learned["aa"].split()) > 800
+    new = spark.createDataFrame([(i, " ".join(draw.choices(words["aa"], k=60))) for i in range(50)], "doc_id long, text string")
+    assert sum(r["lang_pred"] == "aa" for r in language_id.identify_language(new, learned).collect()) >= 45
+
+
 def test_toxicity_of_held_out_documents(spark, medium_dir):
     labels = table(spark, medium_dir, "labels")
     rows = document_toxicity(spark, medium_dir).where("held_out").join(labels, "doc_id").select("toxic", "predicted").collect()
