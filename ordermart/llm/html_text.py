@@ -6,15 +6,15 @@ have many characters for each tag; menus and link lists have few.  These
 ratios are smoothed with a Gaussian along the page, so that a short paragraph
 between long ones counts with them, and lines above a threshold form the
 content cluster.  The smallest element that holds the whole cluster is the
-article, and all of its lines are kept in page order, short ones too.  Where
-the page marks its article with an ``article`` or ``main`` element, that element
-is taken instead, the one with most of the cluster if there are several.
+article, and all of its lines are kept in page order, short ones too.  An
+``article`` or ``main`` element that holds nearly all of the cluster sets the
+article's edges instead.
 
 Elements that are never part of an article (menus, page headers and footers,
 sidebars, forms, scripts, adverts, notices, reader comments) are left out by
-their tag, role, class or id.  A role, class or id alone does not leave out an
-element that holds the page's article or nearly all of its running text: it
-then names the page's layout.
+their tag, role, class or id.  A form, role, class or id alone does not leave out
+an element that holds the page's article or nearly all of its running text: it
+then belongs to the page's layout.
 """
 
 import math
@@ -28,14 +28,16 @@ from pyspark.sql import functions as F
 
 SPREAD = 1.0
 NEARLY_ALL = 0.8
+# Elements nested deeper than this end blocks but are no candidates for the article's element.
+MAX_DEPTH = 256
 
 # Elements whose text is not part of an article.
 _DROPPED = frozenset(
-    "aside button canvas datalist dialog footer form iframe menu nav noscript object script select style svg "
+    "aside button canvas datalist dialog footer iframe menu nav noscript object script select style svg "
     "template textarea title".split()
 )
 # Elements that hold blocks, and so can be the article's element.
-_HOLDERS = frozenset("article body div header main section table td ul ol dl blockquote figure details".split())
+_HOLDERS = frozenset("article body div form header main section table td ul ol dl blockquote figure details".split())
 # Elements that begin and end a block without holding others.
 _BREAKS = frozenset(
     "address caption center dd dt figcaption h1 h2 h3 h4 h5 h6 head hr html li p pre summary tbody tfoot th thead tr".split()
@@ -64,6 +66,11 @@ class _Lines(HTMLParser):
         self.marked: set[int] = set()
         self.holders: dict[int, str] = {0: ""}
         self.elements = 0
+        self.too_deep = 0
+
+    def parse_marked_section(self, i: int, report: int = 1) -> int:
+        """Skip ``<![...]>`` sections of any kind, as browsers do; the standard parser stops at unknown ones."""
+        return self.parse_bogus_comment(i, report)
 
     def end_line(self) -> None:
         if self.parts:
@@ -76,13 +83,16 @@ class _Lines(HTMLParser):
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in _DROPPED or tag in _HOLDERS:
             self.end_line()
+            if len(self.open) > MAX_DEPTH and tag not in _DROPPED:
+                self.too_deep += 1
+                return
             _, dropped, path = self.open[-1]
             named = " ".join(v.lower() for k, v in attrs if v and k in ("class", "id", "role")) if attrs else ""
             inside = not self.articles.isdisjoint(path)
             dropped = dropped or tag in _DROPPED or tag == "header" and not inside
             self.elements += 1
             self.holders[self.elements] = tag
-            if named and tag not in _ARTICLE and tag != "body" and _MARKED.search(f" {named}"):
+            if tag == "form" or named and tag not in _ARTICLE and tag != "body" and _MARKED.search(f" {named}"):
                 self.marked.add(self.elements)
             if tag in _ARTICLE and not dropped:
                 self.articles.add(self.elements)
@@ -96,6 +106,9 @@ class _Lines(HTMLParser):
     def handle_endtag(self, tag: str) -> None:
         if tag in _DROPPED or tag in _HOLDERS:
             self.end_line()
+            if self.too_deep and tag not in _DROPPED:
+                self.too_deep -= 1
+                return
             for depth in range(len(self.open) - 1, 0, -1):
                 if self.open[depth][0] == tag:
                     del self.open[depth:]
@@ -174,14 +187,13 @@ def article_blocks(html: str | None, spread: float = SPREAD) -> list[str]:
         if not lines:
             return []
     weight, dense = _cluster(lines, spread)
-    marked = [element for element in parser.articles if element in weight]
-    if marked:
-        article = max(marked, key=lambda e: (weight[e], -e))
-    else:
-        shared = [e for e in dense[0] if all(e in path for path in dense)] if dense else [0]
-        parts = [i for i, e in enumerate(shared) if parser.holders[e] in _PARTS]
-        cell = parser.holders[shared[-1]] == "td" and len(dense) > 1
-        article = shared[-1] if cell or not parts else shared[parts[0] - 1]
+    shared = [e for e in dense[0] if all(e in path for path in dense)] if dense else [0]
+    parts = [i for i, e in enumerate(shared) if parser.holders[e] in _PARTS]
+    cell = parser.holders[shared[-1]] == "td" and len(dense) > 1
+    article = shared[-1] if cell or not parts else shared[parts[0] - 1]
+    tagged = [e for e in parser.articles if weight.get(e, 0) >= NEARLY_ALL * weight.get(article, 0)]
+    if tagged:
+        article = max(tagged, key=lambda e: (weight.get(e, 0), -e))
     return [text for text, _, path in lines if article in path]
 
 

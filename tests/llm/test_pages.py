@@ -82,6 +82,10 @@ PARTS = {
         (f"<div>{ARTICLE}<ul>{'<li>A point of the list that is about as long as a paragraph is.' * 40}</ul><p>End.</div>", [*TEXT, *["A point of the list that is about as long as a paragraph is."] * 40, "End."]),
         (f"<main><article>{ARTICLE}</article><div class=comments><article><p>{'A long comment. ' * 50}</article></div></main>", TEXT),
         (f"<table><tr><td><a>x</a><td>{ARTICLE}</table>", TEXT),
+        (f"<nav>n</nav><![foo[x]]><![CDATA[y]]><div>{ARTICLE}</div><![if", TEXT),
+        (f"<body><form action=x><nav>n</nav><article>{ARTICLE}</article><form class=s>Search</form></form>", TEXT),
+        (f"<form><div class=menu>m</div><div>{ARTICLE}</div><select><option>o</select></form>", TEXT),
+        (f"{'<div>' * 50_000}{ARTICLE}", TEXT),
         ("<article><p><b>One.<br><p>Two\n\t words<br>more</article>", ["One.", "Two words more"]),
     ],
 )
