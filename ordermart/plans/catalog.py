@@ -6,24 +6,37 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermart.functions.money import MONEY
+from ordermart.plans.bronze import BLOCK
 from ordermart.plans.gold import FACT_REFERENCES, MARTS
 from ordermart.plans.refresh import build_marts, refresh
 from ordermart.rules import B2B, B2C, LINE_KEY
 from ordermart.session import new_run_dir
 from ordermart.sources.extract import table_path
+from ordermart.sources.tables import location, read_table
 
 
 def publish(spark: SparkSession, tables: dict, database: str) -> dict:
-    """Register stored tables ({table name: path}) in a database of the session's catalog; returns their full names.
+    """Make names in a database of the session's catalog show stored tables ({table name: path}); returns the full names.
 
-    The tables stay where they are.  A name that is taken by a table at another
-    path is an error of the catalog, not replaced.
+    The tables stay where they are.  Call it after every job that wrote them:
+    partitions that are new or gone are registered, and an entry whose columns
+    the job changed is made anew.  A name that is taken by a table at another
+    path is an error.
     """
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
     names = {}
     for name, path in tables.items():
-        names[name] = f"`{database}`.`{name.replace('.', '_').lower()}`"
-        spark.sql(f"CREATE TABLE IF NOT EXISTS {names[name]} USING parquet LOCATION '{path}'")
+        full = names[name] = f"`{database}`.`{name.replace('.', '_').lower()}`"
+        if spark.catalog.tableExists(full):
+            found = spark.sql(f"DESCRIBE TABLE EXTENDED {full}").where("col_name = 'Location'").first()["data_type"]
+            if location(spark, found) != location(spark, path):
+                raise ValueError(f"{full} is taken by the table at {found}")
+            if spark.table(full).schema != read_table(spark, path).schema:
+                spark.sql(f"DROP TABLE {full}")  # of a table with a location, only the name goes
+        spark.sql(f"CREATE TABLE IF NOT EXISTS {full} USING parquet LOCATION '{path}'")
+        if any(column.isPartition for column in spark.catalog.listColumns(full)):
+            spark.sql(f"MSCK REPAIR TABLE {full} SYNC PARTITIONS")
+        spark.catalog.refreshTable(full)
     return names
 
 
@@ -36,7 +49,7 @@ def column_profile(spark: SparkSession, names: dict) -> DataFrame:
     """Rows, NULLs and distinct values of every column of published tables ({label: full name}), one pass per table."""
     parts = []
     for label, name in names.items():
-        table = spark.table(name)
+        table = spark.table(name).drop(BLOCK)  # where rows are stored, not what they say
         counts = table.agg(*[
             F.struct(F.lit(label).alias("table_name"), F.lit(column).alias("column_name"), F.lit(place).alias("position"),
                      F.count(F.lit(1)).alias("row_count"), F.count_if(F.col(column).isNull()).alias("null_count"),

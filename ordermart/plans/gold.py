@@ -8,6 +8,14 @@ line by (time of the order, SalesOrderID, SalesOrderDetailID), chosen with a par
 aggregate so a very large customer costs no more than a small one.  Members
 never change once loaded; NULL keys are matched as values so reloading
 inserts nothing twice.
+
+The two tables with a row per order line, the fact and its order details, are
+partitioned by block of orders: a load looks for its keys only in the blocks
+it has lines of.
+
+A segment may also hold the versions of several extract runs at once
+(``by_run``).  Each row then comes from the earliest run that has its key, as
+if the runs had been loaded one after the other.
 """
 
 from dataclasses import dataclass
@@ -29,8 +37,9 @@ from pyspark.sql.types import (
 from ordermart.functions.dates import date_parts
 from ordermart.operators.merge import insert_missing
 from ordermart.operators.versions import first_per_key
+from ordermart.plans.bronze import BLOCK, DEFAULT_BLOCK_SIZE, block_of
 from ordermart.rules import B2B, B2C, FIRST_SILVER_LINE_ORDER, LINE_KEY
-from ordermart.sources.tables import append, conform, ensure_table, read_table
+from ordermart.sources.tables import append, conform, ensure_table, read_partitions, read_table
 
 
 def _schema(*fields) -> StructType:
@@ -42,22 +51,40 @@ class TableSpec:
     name: str
     schema: StructType
     keys: list
-    rows: Callable[[DataFrame], DataFrame]
+    rows: Callable[[DataFrame, list], DataFrame]
+
+    @property
+    def per_line(self) -> bool:
+        return self.keys == LINE_KEY
 
-    def build(self, segment: DataFrame) -> DataFrame:
-        return conform(self.rows(segment), self.schema)
+    def build(self, segment: DataFrame, by_run: bool = False) -> DataFrame:
+        order = ["batch_id"] * by_run + FIRST_SILVER_LINE_ORDER
+        return conform(self.rows(segment, order), self.schema)
 
 
 def _first_members(keys: list, make_columns):
     """Rows builder: one row per key from its first line, with the columns ``make_columns()`` derives."""
 
-    def rows(segment: DataFrame) -> DataFrame:
+    def rows(segment: DataFrame, order: list) -> DataFrame:
         source_columns = make_columns()
-        order = [c for c in FIRST_SILVER_LINE_ORDER if c not in keys]
         prepared = segment.select(
-            *keys, *order, *[expr.alias(name) for name, expr in source_columns.items()]
+            *keys, *[c for c in order if c not in keys], *[expr.alias(name) for name, expr in source_columns.items()]
         )
-        return first_per_key(prepared, keys, FIRST_SILVER_LINE_ORDER, list(source_columns))
+        return first_per_key(prepared, keys, order, list(source_columns))
+
+    return rows
+
+
+def _lines(make_columns):
+    """Rows builder: one row per order line; a segment of several runs is reduced to each line's first version."""
+
+    def rows(segment: DataFrame, order: list) -> DataFrame:
+        columns = make_columns()
+        if order == FIRST_SILVER_LINE_ORDER:
+            return segment.select(*LINE_KEY, *[expr.alias(name) for name, expr in columns.items()])
+        versions = segment.select(*LINE_KEY, "batch_id", *[expr.alias(f"_{name}") for name, expr in columns.items()])
+        first = first_per_key(versions, LINE_KEY, ["batch_id"], [f"_{name}" for name in columns])
+        return first.select(*LINE_KEY, *[F.col(f"_{name}").alias(name) for name in columns])
 
     return rows
 
@@ -67,14 +94,14 @@ ORDER_DETAIL = TableSpec(
     _schema(("SalesOrderID", LongType()), ("SalesOrderDetailID", LongType()), ("OrderQty", IntegerType()),
             ("UnitPrice", DoubleType()), ("UnitPriceDiscount", DoubleType()), ("LineTotal", DoubleType())),
     LINE_KEY,
-    lambda seg: seg.select(*LINE_KEY, "OrderQty", "UnitPrice", "UnitPriceDiscount", "LineTotal"),
+    _lines(lambda: {c: F.col(c) for c in ["OrderQty", "UnitPrice", "UnitPriceDiscount", "LineTotal"]}),
 )
 
 STATUS = TableSpec(
     "Dim_Status",
     _schema(("StatusID", IntegerType()), ("StatusDescription", StringType())),
     ["StatusID"],
-    lambda seg: seg.select(F.col("Status").alias("StatusID"), "StatusDescription").distinct(),
+    lambda seg, order: seg.select(F.col("Status").alias("StatusID"), "StatusDescription").distinct(),
 )
 
 PRODUCT_COLUMNS = ["ProductName", "ProductNumber", "Color", "Size", "Weight", "SizeUnitMeasureCode",
@@ -139,7 +166,7 @@ DATE = TableSpec(
     _schema(("OrderDate", DateType()), ("Day", IntegerType()), ("Month", IntegerType()), ("Year", IntegerType()),
             ("mmmyyyy", StringType()), ("yyyymm", StringType())),
     ["OrderDate"],
-    lambda seg: seg.select("OrderDate").distinct().withColumns(date_parts(F.col("OrderDate"))),
+    lambda seg, order: seg.select("OrderDate").distinct().withColumns(date_parts(F.col("OrderDate"))),
 )
 
 FACT_SCHEMA = _schema(
@@ -150,12 +177,11 @@ FACT_SCHEMA = _schema(
 )
 
 
-def _fact_rows(seg: DataFrame) -> DataFrame:
-    return seg.select(
-        *LINE_KEY, "OrderDate", F.col("Status").alias("StatusID"), "ProductID", "CustomerID", "TerritoryID",
-        "SubTotal", "TaxAmt", "Freight", "TotalDue", "TotalDueLocalCurrency",
-    )
-
+_fact_rows = _lines(lambda: {
+    "StatusID" if c == "Status" else c: F.col(c)
+    for c in ["OrderDate", "Status", "ProductID", "CustomerID", "TerritoryID", "SubTotal", "TaxAmt", "Freight", "TotalDue",
+              "TotalDueLocalCurrency"]
+})
 
 FACT_B2C = TableSpec("Fact_SalesB2C", FACT_SCHEMA, LINE_KEY, _fact_rows)
 FACT_B2B = TableSpec("Fact_SalesB2B", FACT_SCHEMA, LINE_KEY, _fact_rows)
@@ -177,16 +203,30 @@ FACT_REFERENCES = {
 }
 
 
-def load_table(spark: SparkSession, segment: DataFrame, mart_root: str, spec: TableSpec) -> str:
+def read_mart_table(spark: SparkSession, path: str, spec: TableSpec) -> DataFrame:
+    """A stored table with the columns its specification declares."""
+    return read_table(spark, path).select(*spec.schema.fieldNames())
+
+
+def load_table(spark: SparkSession, segment: DataFrame, mart_root: str, spec: TableSpec, by_run: bool = False,
+               block_size: int = DEFAULT_BLOCK_SIZE) -> str:
     """Create the table if absent and append the members whose key it lacks; returns its path."""
     path = f"{mart_root}/{spec.name}"
-    ensure_table(spark, path, spec.schema)
-    new_rows = insert_missing(read_table(spark, path, spec.schema), spec.build(segment), spec.keys, null_safe=True)
-    append(new_rows, path)
+    new = ensure_table(spark, path, spec.schema)
+    rows = spec.build(segment, by_run)
+    if not spec.per_line:
+        append(rows if new else insert_missing(read_mart_table(spark, path, spec), rows, spec.keys), path)
+        return path
+    rows = rows.withColumn(BLOCK, block_of(block_size))
+    if BLOCK in read_table(spark, path).columns:  # it has rows
+        blocks = [row[0] for row in segment.select(block_of(block_size)).distinct().collect()]
+        rows = insert_missing(read_partitions(spark, path, BLOCK, blocks), rows, spec.keys)
+    append(rows, path, [BLOCK])
     return path
 
 
-def load_mart(spark: SparkSession, segment: DataFrame, mart_root: str, specs: list, only: list = None) -> dict:
+def load_mart(spark: SparkSession, segment: DataFrame, mart_root: str, specs: list, only: list = None, by_run: bool = False,
+              block_size: int = DEFAULT_BLOCK_SIZE) -> dict:
     """Load a mart's tables from one read of its segment; returns {table name: path}.
 
     The segment is persisted (memory, spilling to disk) for the seven loads and
@@ -195,7 +235,7 @@ def load_mart(spark: SparkSession, segment: DataFrame, mart_root: str, specs: li
     cached = segment.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         return {
-            spec.name: load_table(spark, cached, mart_root, spec)
+            spec.name: load_table(spark, cached, mart_root, spec, by_run, block_size)
             for spec in specs
             if only is None or spec.name in only
         }

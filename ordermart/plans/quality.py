@@ -14,7 +14,7 @@ from ordermart.operators.versions import last_per_key
 from ordermart.plans.lines import open_lines, read_extract_table
 from ordermart.rules import BASE_CURRENCY, LINE_KEY, PERSON_TYPE_CODES, STATUS_LABELS, VERSION_ORDER
 from ordermart.session import new_run_dir
-from ordermart.sources.extract import EXTRACT_SCHEMA, check_landed_schema, read_source
+from ordermart.sources.extract import EXTRACT_SCHEMA, check_landed_schema, landed_files, read_source
 from ordermart.sources.tables import append, read_table, table_exists
 
 
@@ -54,7 +54,7 @@ def quarantine(spark: SparkSession, landing_path: str, quarantine_path: str) ->
     Copies (rows sharing extract_seq) are quarantined once, and rows that an
     earlier check of the same landing found are not added again.
     """
-    check_landed_schema(spark, landing_path)
+    check_landed_schema(spark, landed_files(spark, landing_path))
     extract = spark.read.schema(EXTRACT_SCHEMA).parquet(landing_path)
     checked = with_quarantine_reasons(extract).where(F.size("reasons") > 0)
     failing = checked.dropDuplicates(["extract_seq"])

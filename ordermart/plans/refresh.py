@@ -1,10 +1,13 @@
 """The refresh: landed extract to bronze, silver and both star schemas.
 
 :func:`refresh` runs the steps in order in one Spark application; each step
-starts only when the previous one finished, and each is idempotent (bronze
-skips applied runs, silver is rebuilt, gold inserts only missing keys), so a
-rerun changes nothing and a stopped run started again ends in the same state.
-:func:`refresh_daily` runs it once per landed run, as a daily schedule would.
+starts only when the previous one finished.  Bronze logs which blocks of orders
+each run touched.  Silver and gold are renewed for these blocks alone, and a log
+of their own says which runs they have; it is written last, so that a stopped
+run started again ends in the same state and a rerun changes nothing.
+
+:func:`refresh_daily` gives the tables that one refresh after every landed run
+would give, however many runs are pending.
 """
 
 from functools import reduce
@@ -12,17 +15,16 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordermart.functions.money import round_money
 from ordermart.operators.merge import key_condition
-from ordermart.operators.segment import segment_of
-from ordermart.plans.bronze import ingest, read_bronze
-from ordermart.plans.gold import FACT_REFERENCES, MARTS, load_mart
+from ordermart.operators.versions import latest_per_key
+from ordermart.plans.bronze import BLOCK, changes_since, ingest, logged
+from ordermart.plans.gold import FACT_REFERENCES, MARTS, load_mart, read_mart_table
 from ordermart.plans.lines import open_lines
-from ordermart.plans.silver import enrich, flatten, split, with_local_amounts, write_silver
+from ordermart.plans.silver import enrich, flatten, silver_paths, split, write_silver
 from ordermart.rules import B2B, B2C, DEFAULT_COMPANY, LINE_KEY
 from ordermart.session import new_run_dir
 from ordermart.sources.extract import read_extract, table_path
-from ordermart.sources.tables import read_table
+from ordermart.sources.tables import append, read_partitions, read_table
 
 MART_FOLDERS = {B2C: "gold_b2c", B2B: "gold_b2b"}
 
@@ -31,34 +33,53 @@ def mart_root(root: str, segment: str) -> str:
     return f"{root}/{MART_FOLDERS[segment]}"
 
 
-def load_marts(spark: SparkSession, silver_paths: dict, root: str, segments=(B2C, B2B), only=None) -> dict:
-    """Load the star schema of each segment from its silver table."""
-    return {
-        seg: load_mart(spark, read_table(spark, silver_paths[seg]), mart_root(root, seg), MARTS[seg], only)
-        for seg in segments
-    }
+REFRESHED = "refreshed_runs"
 
 
-def refresh(spark: SparkSession, landing_path: str, root: str, company: str = DEFAULT_COMPANY,
-            upto_batch: int = None) -> dict:
-    """Bronze upsert, silver rebuild, consumer mart, business mart; returns {table name: path}."""
-    bronze = f"{root}/bronze"
-    ingest(spark, landing_path, bronze, upto_batch=upto_batch)
-    silver = write_silver(spark, read_bronze(spark, bronze), root, company)
-    marts = load_marts(spark, silver, root)
-    tables = {"bronze": bronze, "silver_flat": silver["flat"], "silver_b2c": silver[B2C], "silver_b2b": silver[B2B]}
-    for seg, paths in marts.items():
-        tables.update({f"{seg.lower()}.{name}": path for name, path in paths.items()})
+def table_paths(root: str) -> dict:
+    """Where the eighteen stored tables are, as {table name: path}."""
+    silver = silver_paths(root)
+    tables = {"bronze": f"{root}/bronze", "silver_flat": silver["flat"], "silver_b2c": silver[B2C], "silver_b2b": silver[B2B]}
+    return tables | {f"{seg.lower()}.{spec.name}": f"{mart_root(root, seg)}/{spec.name}" for seg in MARTS for spec in MARTS[seg]}
+
+
+def versions_by_run(landing: DataFrame) -> DataFrame:
+    """Every line's version in each run that delivered it."""
+    return latest_per_key(landing, [*LINE_KEY, "batch_id"], ["extract_seq"])
+
+
+def refresh(spark: SparkSession, landing_path: str, root: str, company: str = DEFAULT_COMPANY, upto_batch: int = None,
+            by_run: bool = False) -> dict:
+    """Bronze upsert, silver, consumer mart, business mart; returns {table name: path}.
+
+    The marts take new members from the lines as they are after all pending
+    runs.  With ``by_run`` they take them from each run in turn.
+    """
+    tables = table_paths(root)
+    ingest(spark, landing_path, tables["bronze"], upto_batch=upto_batch)
+    runs, blocks = changes_since(spark, tables["bronze"], logged(spark, f"{root}/{REFRESHED}", "batch_id"))
+    if not runs:
+        return tables
+    silver = write_silver(spark, read_table(spark, tables["bronze"]), root, company, blocks)
+    if by_run:
+        versions = versions_by_run(read_extract(spark, landing_path).where(F.col("batch_id").isin(runs)))
+        segments = split(enrich(flatten(versions), company))
+    else:
+        segments = {seg: read_partitions(spark, silver[seg], BLOCK, blocks) for seg in MARTS}
+    for seg, specs in MARTS.items():
+        load_mart(spark, segments[seg], mart_root(root, seg), specs, by_run=by_run)
+    append(spark.createDataFrame([(run,) for run in runs], "batch_id bigint").coalesce(1), f"{root}/{REFRESHED}")
     return tables
 
 
-def refresh_daily(spark: SparkSession, landing_path: str, root: str, company: str = DEFAULT_COMPANY) -> list:
-    """Refresh once per landed run not yet applied, in ascending batch_id order."""
-    landing = read_extract(spark, landing_path)
-    runs = sorted(r.batch_id for r in landing.select("batch_id").distinct().collect())
-    for run in runs:
-        refresh(spark, landing_path, root, company, upto_batch=run)
-    return runs
+def refresh_daily(spark: SparkSession, landing_path: str, root: str, company: str = DEFAULT_COMPANY, upto_batch: int = None) -> dict:
+    """What one refresh per landed run, in ascending batch_id order, leaves; returns {table name: path}.
+
+    A mart's row never changes once loaded, so it holds its key's values in the
+    first run that had the key in this segment.  That run is found for all keys
+    in one pass over the pending runs' versions.
+    """
+    return refresh(spark, landing_path, root, company, upto_batch, by_run=True)
 
 
 def table_counts(spark: SparkSession, tables: dict) -> DataFrame:
@@ -106,7 +127,8 @@ def run_gold_b2b_load(spark, source_dir):
 def _dimension(spark, source_dir, name, segments=(B2C, B2B)):
     """Load one table in each segment's mart and return its rows with a segment column."""
     marts = build_marts(spark, source_dir, new_run_dir(spark, name.lower()), segments, name)
-    parts = [read_table(spark, marts[seg][name]).select(F.lit(seg).alias("segment"), "*") for seg in segments]
+    specs = {seg: next(spec for spec in MARTS[seg] if spec.name == name) for seg in segments}
+    parts = [read_mart_table(spark, marts[seg][name], spec).select(F.lit(seg).alias("segment"), "*") for seg, spec in specs.items()]
     return reduce(DataFrame.unionByName, parts)
 
 
@@ -172,48 +194,18 @@ def run_mart_integrity_check(spark, source_dir):
     return integrity(spark, build_marts(spark, source_dir, new_run_dir(spark, "mart_integrity")))
 
 
-# --- daily refresh, replayed -------------------------------------------------------
-
-DAILY_FACT_COLUMNS = [
-    "segment", "SalesOrderID", "SalesOrderDetailID", "OrderDate", "StatusID", "ProductID", "CustomerID",
-    "TerritoryID", "SubTotal", "TaxAmt", "Freight", "TotalDue", "TotalDueLocalCurrency",
-]
-
+# --- daily refresh --------------------------------------------------------------------
 
-def first_loaded_facts(extract: DataFrame) -> DataFrame:
-    """Both fact tables as a daily refresh over every run leaves them, computed in one pass.
 
-    After run r, bronze holds for each line its version with the highest
-    extract_seq in its latest run up to r; the fact of segment S gains the line
-    at the first run whose bronze version falls in S, and never changes it.
-    So each line contributes, per segment, its earliest per-run version in
-    that segment.
-    """
-    per_run = extract.groupBy(*LINE_KEY, "batch_id").agg(F.max_by(F.struct(*extract.columns), F.col("extract_seq")).alias("_v"))
-    versions = per_run.select("_v.*").withColumn("segment", segment_of(F.col("PersonType")))
-    first = versions.groupBy(*LINE_KEY, "segment").agg(
-        F.min_by(F.struct(*versions.columns), F.col("batch_id")).alias("_f")
-    ).select("_f.*")
-    converted = with_local_amounts(first)
-    return converted.select(
-        "segment", *LINE_KEY, F.to_date("OrderDate").alias("OrderDate"), F.col("Status").alias("StatusID"),
-        "ProductID", "CustomerID", "TerritoryID",
-        *[round_money(F.col(c)).cast("double").alias(c)
-          for c in ["SubTotal", "TaxAmt", "Freight", "TotalDue", "TotalDueLocalCurrency"]],
-    )
+def stored_facts(spark: SparkSession, root: str) -> DataFrame:
+    """Both fact tables of a refreshed lake with their segment."""
+    parts = [read_mart_table(spark, f"{mart_root(root, seg)}/{specs[-1].name}", specs[-1]).select(F.lit(seg).alias("segment"), "*")
+             for seg, specs in MARTS.items()]
+    return reduce(DataFrame.unionByName, parts)
 
 
 def run_mart_refresh_daily(spark, source_dir):
-    """Both facts after a daily refresh over every run of the extract (replayed in one pass)."""
-    from ordermart.sources.extract import read_source
-
-    return first_loaded_facts(read_source(spark, source_dir, "order_extract"))
-
-
-def daily_facts(spark: SparkSession, root: str) -> DataFrame:
-    """Both fact tables of a refreshed lake, in the replay's column layout."""
-    parts = []
-    for seg in (B2C, B2B):
-        fact = read_table(spark, f"{mart_root(root, seg)}/{MARTS[seg][-1].name}")
-        parts.append(fact.select(F.lit(seg).alias("segment"), *fact.columns))
-    return reduce(DataFrame.unionByName, parts).select(*DAILY_FACT_COLUMNS)
+    """Both facts after a daily refresh over every run of the extract."""
+    root = new_run_dir(spark, "mart_refresh_daily")
+    refresh_daily(spark, table_path(source_dir, "order_extract"), root)
+    return stored_facts(spark, root)

@@ -24,6 +24,7 @@ from ordermart.functions.xml import first_text, nested_first_text, truncated_int
 from ordermart.operators.columns import drop_columns, fill_defaults
 from ordermart.operators.segment import is_consumer
 from ordermart.operators.versions import last_per_key
+from ordermart.plans.bronze import BLOCK, DEFAULT_BLOCK_SIZE, block_of
 from ordermart.plans.lines import open_lines, read_extract_table
 from ordermart.rules import (
     B2B,
@@ -49,7 +50,9 @@ from ordermart.rules import (
     email_promotion_labels,
 )
 from ordermart.session import new_run_dir
-from ordermart.sources.tables import overwrite, read_table
+from ordermart.sources.tables import (
+    SchemaMismatch, overwrite, read_partitions, read_table, refuse_other_schema, replace_partitions,
+)
 
 CONTACT = "AdditionalContactInfo"
 SURVEY = "Demographics"
@@ -188,18 +191,37 @@ def split(enriched: DataFrame) -> dict:
     }
 
 
-def write_silver(spark: SparkSession, bronze: DataFrame, root: str, company: str = DEFAULT_COMPANY) -> dict:
-    """Rebuild the silver tables under ``root`` from bronze rows; returns their paths.
+def silver_paths(root: str) -> dict:
+    return {"flat": f"{root}/silver_flat", B2C: f"{root}/silver_b2c", B2B: f"{root}/silver_b2b"}
+
 
-    The flattened table replaces its schema; the segment tables keep theirs
-    and refuse rows with other columns.  The enriched rows feed both segment
-    writes, so they are read back from the flattened table rather than recomputed.
+def write_silver(spark: SparkSession, bronze: DataFrame, root: str, company: str = DEFAULT_COMPANY, blocks: list = None) -> dict:
+    """Renew the silver tables under ``root`` from bronze rows; returns their paths.
+
+    With ``blocks``, only these blocks of orders are read and replaced.  The
+    flattened table may change its schema, which renews it in full; the segment
+    tables keep theirs and refuse rows with other columns.  The enriched rows
+    feed both segment writes, so they are read back from the flattened table
+    rather than recomputed.
     """
-    paths = {"flat": f"{root}/silver_flat", B2C: f"{root}/silver_b2c", B2B: f"{root}/silver_b2b"}
-    overwrite(flatten(bronze), paths["flat"], replace_schema=True)
-    segments = split(enrich(read_table(spark, paths["flat"]), company))
-    for name in (B2C, B2B):
-        overwrite(segments[name], paths[name])
+    paths = silver_paths(root)
+    bronze = bronze if BLOCK in bronze.columns else bronze.withColumn(BLOCK, block_of(DEFAULT_BLOCK_SIZE))
+    flat = flatten(bronze)
+    try:
+        refuse_other_schema(flat, paths["flat"], [BLOCK])
+    except SchemaMismatch:
+        blocks = None
+    if blocks is None:
+        overwrite(flat, paths["flat"], replace_schema=True, partition_by=[BLOCK])
+    else:
+        replace_partitions(flatten(bronze.where(F.col(BLOCK).isin(blocks))), paths["flat"], BLOCK, blocks)
+    stored = read_table(spark, paths["flat"]) if blocks is None else read_partitions(spark, paths["flat"], BLOCK, blocks)
+    for name, rows in split(enrich(stored, company)).items():
+        refuse_other_schema(rows, paths[name], [BLOCK])
+        if blocks is None:
+            overwrite(rows, paths[name], partition_by=[BLOCK])
+        else:
+            replace_partitions(rows, paths[name], BLOCK, blocks)
     return paths
 
 

@@ -5,7 +5,8 @@ Landed files are read with a declared schema, never an inferred one, after
 column that a file lacks with NULLs and ignore one that is new.
 """
 
-from pyspark.errors import AnalysisException
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import (
     BooleanType,
@@ -19,6 +20,7 @@ from pyspark.sql.types import (
 )
 
 MONEY4 = DecimalType(19, 4)
+FOOTERS_AT_ONCE = 16
 
 
 def _schema(*fields) -> StructType:
@@ -130,23 +132,31 @@ class LandedSchemaMismatch(ValueError):
     """Raised when landed files lack a declared column, have another one, or give one another type."""
 
 
-def check_landed_schema(spark: SparkSession, path: str, expected: StructType = EXTRACT_SCHEMA) -> None:
-    """Compare the columns and types of the landed files with the declared ones; only file footers are read."""
-    try:
-        landed = spark.read.option("mergeSchema", "true").parquet(path).schema
-    except AnalysisException as error:
-        if "MERGE_SCHEMAS" not in (error.getCondition() or ""):
-            raise
-        raise LandedSchemaMismatch(f"landed files disagree on their columns: {error}") from error
-    found, wanted = ({f.name: f.dataType.simpleString() for f in schema} for schema in (landed, expected))
-    if found != wanted:
-        differing = {n: (wanted.get(n), found.get(n)) for n in wanted.keys() | found.keys() if wanted.get(n) != found.get(n)}
-        raise LandedSchemaMismatch(f"columns that differ, as (declared, landed): {dict(sorted(differing.items()))}")
+def landed_files(spark: SparkSession, path: str) -> list:
+    """The landed files, from a listing alone."""
+    return sorted(spark.read.schema(EXTRACT_SCHEMA).parquet(path).inputFiles())
+
+
+def check_landed_schema(spark: SparkSession, files: list, expected: StructType = EXTRACT_SCHEMA) -> None:
+    """Compare the columns and types of every landed file with the declared ones; only footers are read.
+
+    Each file is looked at by itself: together, one file would hide what another lacks.
+    """
+    wanted = {f.name: f.dataType.simpleString() for f in expected}
+
+    def differing(file: str) -> dict:
+        found = {f.name: f.dataType.simpleString() for f in spark.read.parquet(file).schema}
+        return {n: (wanted.get(n), found.get(n)) for n in sorted(wanted.keys() | found.keys()) if wanted.get(n) != found.get(n)}
+
+    with ThreadPoolExecutor(FOOTERS_AT_ONCE) as pool:
+        for file, columns in zip(files, pool.map(differing, files), strict=True):
+            if columns:
+                raise LandedSchemaMismatch(f"{file} has columns that differ, as (declared, landed): {columns}")
 
 
-def read_extract(spark: SparkSession, path: str) -> DataFrame:
-    """Read landed extract files (one file or a folder of runs) with the declared schema."""
-    return spark.read.schema(EXTRACT_SCHEMA).parquet(path)
+def read_extract(spark: SparkSession, *paths: str) -> DataFrame:
+    """Read landed extract files (single files or folders of runs) with the declared schema."""
+    return spark.read.schema(EXTRACT_SCHEMA).parquet(*paths)
 
 
 def read_source(spark: SparkSession, folder: str, name: str) -> DataFrame:

@@ -24,10 +24,9 @@ def table_exists(spark: SparkSession, path: str) -> bool:
         return False
 
 
-def read_table(spark: SparkSession, path: str, schema: StructType = None) -> DataFrame:
-    """Read a stored table, optionally enforcing its declared schema."""
-    reader = spark.read if schema is None else spark.read.schema(schema)
-    return reader.parquet(path)
+def read_table(spark: SparkSession, *paths: str) -> DataFrame:
+    """Read a stored table, or several of the same schema as one."""
+    return spark.read.parquet(*paths)
 
 
 def ensure_table(spark: SparkSession, path: str, schema: StructType) -> bool:
@@ -50,24 +49,31 @@ class SchemaMismatch(ValueError):
     """Raised when rows would change a table's schema without permission."""
 
 
-def overwrite(df: DataFrame, path: str, replace_schema: bool = False) -> None:
+def overwrite(df: DataFrame, path: str, replace_schema: bool = False, partition_by=()) -> None:
     """Replace every row of a table.
 
     Without ``replace_schema`` the new rows must have the table's columns and
     types; a new, missing or retyped column raises :class:`SchemaMismatch` and
     leaves the old rows in place.  ``df`` must not read ``path`` itself.
     """
-    spark = df.sparkSession
-    if not replace_schema and table_exists(spark, path):
-        current = [(f.name, f.dataType) for f in read_table(spark, path).schema]
-        incoming = [(f.name, f.dataType) for f in df.schema]
+    if not replace_schema:
+        refuse_other_schema(df, path, partition_by)
+    df.write.mode("overwrite").partitionBy(*partition_by).parquet(path)
+
+
+def refuse_other_schema(df: DataFrame, path: str, partition_by=()) -> None:
+    """Raise :class:`SchemaMismatch` unless ``df`` has the columns and types of the table, if there is one."""
+    if table_exists(df.sparkSession, path):
+        current, incoming = (
+            [(f.name, f.dataType) for f in schema if f.name not in partition_by]
+            for schema in (read_table(df.sparkSession, path).schema, df.schema)
+        )
         if current != incoming:
             raise SchemaMismatch(f"rows for {path} do not match its schema: {incoming} vs {current}")
-    df.write.mode("overwrite").parquet(path)
 
 
 def overwrite_partitions(df: DataFrame, path: str, partition_by: list) -> None:
-    """Replace only the partitions that ``df`` holds rows for (dynamic partition overwrite)."""
+    """Replace only the partitions that ``df`` holds rows for (dynamic partition overwrite); without partitions, the table."""
     (
         df.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
@@ -76,6 +82,26 @@ def overwrite_partitions(df: DataFrame, path: str, partition_by: list) -> None:
     )
 
 
+def read_partitions(spark: SparkSession, path: str, column: str, values: list) -> DataFrame:
+    """The rows of some partitions; a table without any partition yet has none."""
+    table = read_table(spark, path)
+    return table.where(F.col(column).isin(values)) if column in table.columns else table.where("false")
+
+
+def replace_partitions(df: DataFrame, path: str, column: str, values: list) -> None:
+    """Make ``df`` the whole content of the partitions named by ``values``, also of those it has no rows for."""
+    spark = df.sparkSession
+    schema = StructType([f for f in df.schema if f.name != column])
+    ensure_table(spark, path, schema)
+    overwrite_partitions(df, path, [column])
+    filled = {row[0] for row in df.select(column).distinct().collect()}
+    files, _ = _hadoop(spark, path)
+    for value in set(values) - filled:
+        folder = f"{path}/{column}={value}"
+        if files.exists(spark._jvm.org.apache.hadoop.fs.Path(folder)):
+            spark.createDataFrame([], schema).write.mode("overwrite").parquet(folder)
+
+
 def conform(df: DataFrame, schema: StructType) -> DataFrame:
     """Select the schema's columns by name, cast to its types, in its order."""
     return df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in schema])
@@ -93,6 +119,12 @@ def _hadoop(spark: SparkSession, path: str) -> tuple:
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
 
 
+def location(spark: SparkSession, path: str) -> str:
+    """A path in full, with its file system."""
+    files, hadoop_path = _hadoop(spark, path)
+    return files.makeQualified(hadoop_path).toString()
+
+
 def set_mark(spark: SparkSession, folder: str, mark: str) -> None:
     """Put an empty file named ``mark`` into a table folder; readers skip names that start with ``_``."""
     files, path = _hadoop(spark, f"{folder}/{mark}")
@@ -104,27 +136,47 @@ def has_mark(spark: SparkSession, folder: str, mark: str) -> bool:
     return files.exists(path)
 
 
-COMPLETE, PUBLISHED = "_COMPLETE", "_PUBLISHED"
+def folders(spark: SparkSession, path: str) -> list:
+    """The folders and files directly below a path, if it exists."""
+    files, hadoop_path = _hadoop(spark, path)
+    return [f"{path}/{s.getPath().getName()}" for s in files.listStatus(hadoop_path)] if files.exists(hadoop_path) else []
+
+
+COMPLETE, EMPTIED = "_COMPLETE", "_EMPTIED"
 
 
 def publish_leftovers(spark: SparkSession, path: str, partition_by: list) -> int:
     """Finish what stopped merges of a table left behind; returns how many staged copies were published.
 
     A staged copy that was written in full is published.  One that was not is
-    ignored: its merge never touched the table, and will run again.
+    ignored: its merge never touched the table, and will run again.  Either way
+    the copy's rows are then overwritten with none, so that no stop leaves old
+    rows on disk.
     """
-    files, staging = _hadoop(spark, f"{path}_staging")
-    folders = [f"{path}_staging/{s.getPath().getName()}" for s in files.listStatus(staging)] if files.exists(staging) else []
     done = 0
-    for folder in folders:
-        if has_mark(spark, folder, COMPLETE) and not has_mark(spark, folder, PUBLISHED):
+    for folder in folders(spark, f"{path}_staging"):
+        if has_mark(spark, folder, EMPTIED):
+            continue
+        if has_mark(spark, folder, COMPLETE):
             overwrite_partitions(read_table(spark, folder), path, partition_by)
-            set_mark(spark, folder, PUBLISHED)
             done += 1
+        spark.createDataFrame([], "emptied boolean").write.mode("overwrite").parquet(folder)
+        set_mark(spark, folder, EMPTIED)
     return done
 
 
-FILES_PER_PARTITION = 4
+def stage_and_replace(df: DataFrame, path: str, partition_by: list) -> None:
+    """Replace the partitions (or the table) that ``df`` has rows for, where ``df`` may read the table itself.
+
+    The rows are written beside the table and marked as complete before the
+    old ones go; :func:`publish_leftovers` finishes what was stopped in between.
+    """
+    spark = df.sparkSession
+    staging = f"{path}_staging/{uuid.uuid4().hex}"
+    (df.hint("rebalance", *partition_by) if partition_by else df).write.partitionBy(*partition_by).parquet(staging)
+    set_mark(spark, staging, COMPLETE)
+    overwrite_partitions(read_table(spark, staging), path, partition_by)
+    remove_own_folder(spark, staging)
 
 
 def merge_keyed(spark: SparkSession, rows: DataFrame, path: str, keys: list, order: list,
@@ -134,7 +186,7 @@ def merge_keyed(spark: SparkSession, rows: DataFrame, path: str, keys: list, ord
     The winner per key is the row with the highest ``order`` (the lowest with
     ``pick_lowest``) across the table and the new rows, so the merge is
     idempotent and order-independent.  Only partitions the new rows touch are
-    read and rewritten, with at most ``FILES_PER_PARTITION`` files each: the
+    read and rewritten, in files whose number follows from their size: the
     merged partitions are first written to a staging folder of their own,
     marked as complete, then swapped in with a dynamic partition overwrite.
     What an earlier merge left complete but unpublished is published first, so
@@ -151,9 +203,4 @@ def merge_keyed(spark: SparkSession, rows: DataFrame, path: str, keys: list, ord
         merged = rows.withColumn("_rank", F.row_number().over(window)).where("_rank = 1").drop("_rank")
     else:
         merged = latest_per_key(rows, keys, order)
-    staging = f"{path}_staging/{uuid.uuid4().hex}"
-    share = F.pmod(F.xxhash64(*keys), F.lit(FILES_PER_PARTITION))
-    merged.repartition(partition_col, share).write.partitionBy(partition_col).parquet(staging)
-    set_mark(spark, staging, COMPLETE)
-    overwrite_partitions(read_table(spark, staging), path, [partition_col])
-    remove_own_folder(spark, staging)
+    stage_and_replace(merged, path, [partition_col])

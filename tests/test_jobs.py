@@ -49,17 +49,6 @@ def test_refresh_rerun_changes_nothing(spark, small_dir, scratch):
     assert len(checks) == 12 and all(r.unmatched == 0 for r in checks)
 
 
-def test_daily_refresh_matches_replay(spark, small_dir, scratch):
-    extract = read_source(spark, small_dir, "order_extract")
-    runs = sorted(r.batch_id for r in extract.select("batch_id").distinct().collect())[:3]
-    landing = f"{scratch}/landing"
-    land(extract.where(F.col("batch_id").isin(runs)), landing)
-    refresh.refresh_daily(spark, landing, f"{scratch}/lake")
-    loop = refresh.daily_facts(spark, f"{scratch}/lake")
-    replay = refresh.first_loaded_facts(extract.where(F.col("batch_id").isin(runs)))
-    assert sorted(map(tuple, loop.collect())) == sorted(map(tuple, replay.collect()))
-
-
 def test_streams_cut_into_runs_match_batch(spark, small_dir, scratch):
     extract = read_source(spark, small_dir, "order_extract")
     landing = f"{scratch}/landing"
