@@ -51,7 +51,7 @@ from ordermart.rules import (
 )
 from ordermart.session import new_run_dir
 from ordermart.sources.tables import (
-    SchemaMismatch, overwrite, read_partitions, read_table, refuse_other_schema, replace_partitions,
+    SchemaMismatch, overwrite, overwrite_partitions, read_partitions, read_table, refuse_other_schema, replace_partitions,
 )
 
 CONTACT = "AdditionalContactInfo"
@@ -214,7 +214,8 @@ def write_silver(spark: SparkSession, bronze: DataFrame, root: str, company: str
     if blocks is None:
         overwrite(flat, paths["flat"], replace_schema=True, partition_by=[BLOCK])
     else:
-        replace_partitions(flatten(bronze.where(F.col(BLOCK).isin(blocks))), paths["flat"], BLOCK, blocks)
+        # Bronze never loses a line, so every one of these blocks has rows.
+        overwrite_partitions(flatten(bronze.where(F.col(BLOCK).isin(blocks))), paths["flat"], [BLOCK])
     stored = read_table(spark, paths["flat"]) if blocks is None else read_partitions(spark, paths["flat"], BLOCK, blocks)
     for name, rows in split(enrich(stored, company)).items():
         refuse_other_schema(rows, paths[name], [BLOCK])
