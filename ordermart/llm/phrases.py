@@ -26,7 +26,7 @@ from ordermart.session import shared_dir
 
 MAX_WORDS = 4
 BITS = 27
-BLOCK_BYTES = 1 << 21
+BLOCK_BYTES = 1 << 20
 SAMPLE = 0.03
 SPREAD = 256
 _ENDS = b".,;:!?\n\x0b\x0c\r"
