@@ -206,7 +206,9 @@ def collocations(
         return F.array_join(F.slice("parts", start, size), " ")
 
     cuts = longer.select("lang", "words", "phrase", F.col("times").alias("a"), "parts", F.explode(F.sequence(F.lit(1), F.col("words") - 1)).alias("k"))
-    cuts = cuts.select("lang", "words", "phrase", "a", "k", part(F.lit(1), F.col("k")).alias("left"), part(F.col("k") + 1, F.col("words") - F.col("k")).alias("right"))
+    cuts = cuts.select(
+        "lang", "words", "phrase", "a", "k", part(F.lit(1), F.col("k")).alias("left"),
+        part(F.col("k") + 1, F.col("words") - F.col("k")).alias("right"))
     for side, name in (("left", "l"), ("right", "r")):
         cuts = cuts.join(known.where("words > 0").select("lang", F.col("phrase").alias(side), F.col("times").alias(name)), ["lang", side])
     score = F.expr("cast(2000000 * cast(a as decimal(20)) div (cast(l as decimal(20)) + r) as bigint)")
@@ -215,7 +217,8 @@ def collocations(
     inner = longer.where("words > 2").select("lang", "times", "parts", "words", F.explode(F.sequence(F.lit(2), F.col("words") - 1)).alias("size"))
     inner = inner.select("lang", "times", "parts", "size", F.explode(F.sequence(F.lit(1), F.col("words") - F.col("size") + 1)).alias("start"))
     around = inner.groupBy("lang", part(F.col("start"), F.col("size")).alias("phrase")).agg(F.max("times").alias("around"))
-    kept = scored.join(around, ["lang", "phrase"], "left").where("around is null or 100 * cast(around as decimal(20)) < 80 * cast(a as decimal(20))")
+    kept = scored.join(around, ["lang", "phrase"], "left").where(
+        "around is null or 100 * cast(around as decimal(20)) < 80 * cast(a as decimal(20))")
     rows = kept.select("lang", "phrase", "a", "cut.l", "cut.r", "cut.score")
     # The best of each share first, so that no task sorts all phrases of a language.
     order = [F.desc("score"), F.desc("a"), F.asc("phrase")]
