@@ -21,6 +21,7 @@ import string
 from collections import Counter
 from collections.abc import Iterator, Sequence
 from functools import reduce
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -50,27 +51,45 @@ def shingles_of(words: Sequence, size: int = SHINGLE_WORDS) -> set[tuple]:
     return set(zip(*(words[i:] for i in range(size)), strict=False))
 
 
+class Collection(NamedTuple):
+    """What the weight of a word depends on: all items' number and lengths, and how many of them hold each word."""
+
+    items: int
+    mean_length: float
+    longest: int
+    spread: dict[bytes, int]
+
+    @classmethod
+    def of(cls, counts: list[Counter]) -> "Collection":
+        lengths = [c.total() for c in counts]
+        spread = Counter(word for c in counts for word in c)
+        return cls(len(counts), sum(lengths) / max(1, len(lengths)), max(lengths, default=1), spread)
+
+
 class ItemIndex:
-    """Inverted index of benchmark items: (id, question, answer) each."""
+    """Inverted index of benchmark items: (id, question, answer) each.
+
+    Where the items are part of a larger benchmark, ``whole`` describes all of it.
+    """
 
-    def __init__(self, items: list[tuple[object, str | None, str | None]], min_score: float = MIN_SCORE):
+    def __init__(
+        self, items: list[tuple[object, str | None, str | None]], min_score: float = MIN_SCORE,
+        whole: Collection | None = None,
+    ):
         texts = [(key, words_of(question), words_of(answer)) for key, question, answer in items]
         texts = [t for t in texts if t[1] or t[2]]
         self.keys = [key for key, _, _ in texts]
         self.min_score = min_score
         counts = [Counter(question + answer) for _, question, answer in texts]
-        lengths = [c.total() for c in counts]
-        self.longest = max(lengths, default=1)
-        spread = Counter(word for c in counts for word in c)
-        self.terms = {word: i for i, word in enumerate(sorted(spread))}
-        mean = sum(lengths) / max(1, len(lengths))
+        size, mean, self.longest, spread = whole or Collection.of(counts)
+        self.terms = {word: i for i, word in enumerate(sorted(set().union(*counts)))}
         postings: list[list[tuple[int, float]]] = [[] for _ in self.terms]
         rare: list[tuple[int, int, float]] = []  # term, item, share
         self.needed = np.zeros(len(texts))
-        for item, (count, length) in enumerate(zip(counts, lengths, strict=True)):
+        for item, count in enumerate(counts):
             weights = {
-                word: math.log(1 + (len(texts) - spread[word] + 0.5) / (spread[word] + 0.5))
-                * n * (K1 + 1) / (n + K1 * (1 - B + B * length / mean))
+                word: math.log(1 + (size - spread[word] + 0.5) / (spread[word] + 0.5))
+                * n * (K1 + 1) / (n + K1 * (1 - B + B * count.total() / mean))
                 for word, n in count.items()
             }
             total, left_out = sum(weights.values()), 0.0
@@ -125,11 +144,9 @@ class ItemIndex:
                     last = items[min(len(items), (block + 1) * POSTING_BLOCK) - 1]
                     leap = last if leap is None else min(leap, last)
             if blocks >= least:
-                score = 0.0
                 for cursor in cursors[: pivot + 1]:
                     self._advance(cursor, target)
-                    if cursor[0] == target:
-                        score += self.shares[cursor[2]][cursor[1]]
+                score = math.fsum(self.shares[t][place] for item, place, t in cursors[: pivot + 1] if item == target)
                 if score >= least:
                     found.append((target, score))
                 following = target + 1
@@ -191,6 +208,32 @@ class ItemIndex:
         return len(part & (present if size == SHINGLE_WORDS else shingles_of(passage, size))) / len(part)
 
 
+def measure_items(entries: DataFrame, blocks: int) -> Iterator[Collection]:
+    """The whole benchmark's figures for each of its ``blocks``, with the words that the block itself holds.
+
+    ``entries`` has the columns _question, _answer and _block.
+    """
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            words = [words_of(q) + words_of(a) for q, a in zip(*(c.to_pylist() for c in batch.columns[:2]), strict=True)]
+            distinct = pa.array([sorted(set(w)) for w in words], pa.list_(pa.binary()))
+            sizes = pa.array([len(w) for w in words], pa.int64())
+            yield pa.RecordBatch.from_arrays([batch.column(2), sizes, distinct], ["block", "size", "words"])
+
+    counted = entries.select("_question", "_answer", "_block").mapInArrow(count, "block int, size long, words array<binary>")
+    counted = counted.where("size > 0").checkpoint()
+    items, total, longest = counted.agg(F.count("size"), F.sum("size"), F.max("size")).first()
+    spread = (
+        counted.select("block", F.explode("words").alias("word"))
+        .groupBy("word").agg(F.count("block").alias("n"), F.collect_set("block").alias("blocks"))
+    )
+    spread = spread.checkpoint() if blocks > 1 else spread
+    for block in range(blocks):
+        own = spread.where(F.array_contains("blocks", block)).select("word", "n").collect()
+        yield Collection(items, (total or 0) / max(1, items), longest or 1, {bytes(word): n for word, n in own})
+
+
 def contaminated_documents(
     docs: DataFrame, items: DataFrame, key: str = "doc_id", text: str = "text", item_key: str = "item_id",
     question: str = "question", answer: str = "answer", min_score: float = MIN_SCORE, index_bytes: int = INDEX_BYTES,
@@ -200,36 +243,40 @@ def contaminated_documents(
     ``word`` is where the best passage starts.  Items are indexed and sent to
     the workers in blocks of about ``index_bytes`` of text, with one pass over
     the documents for each, so a large benchmark needs more passes rather than
-    more memory.  An item without an answer is verified by its question alone;
-    items and documents without words match nothing.  Repeated documents are
-    reported alike, repeated items once for each; other columns are ignored.
+    more memory; weights come from all items, so the blocks change no result.
+    An item without an answer is verified by its question alone; items and
+    documents without words match nothing.  Ids may be of any type, repeat or
+    be null: repeated documents are reported alike, repeated items once for
+    each.  Other columns are ignored.
     """
     spark = docs.sparkSession
-    rows, entries = docs.select(key, text), items.select(item_key, question, answer)
-    size = entries.agg(F.sum(F.octet_length(F.concat_ws(" ", question, answer)))).first()[0] or 0
+    rows = docs.select(F.col(key).alias("_key"), F.col(text).alias("_text"))
+    entries = items.select(F.col(item_key).alias("_item"), F.col(question).alias("_question"), F.col(answer).alias("_answer"))
+    size = entries.agg(F.sum(F.octet_length(F.concat_ws(" ", "_question", "_answer")))).first()[0] or 0
     blocks = size // index_bytes + 1
-    kind, item_kind = rows.schema[key].dataType.simpleString(), entries.schema[item_key].dataType
-    schema = (
-        f"`{key}` {kind}, item int, `{item_key}` {item_kind.simpleString()}, score double, question_overlap double, "
-        "answer_overlap double, word long"
-    )
+    entries = entries.withColumn("_block", F.pmod(F.xxhash64("_item", "_question", "_answer"), F.lit(blocks)).cast("int"))
+    kinds = [f"{name} {frame.schema[name].dataType.simpleString()}" for frame, name in ((rows, "_key"), (entries, "_item"))]
+    schema = ", ".join([*kinds, "score double, question_overlap double, answer_overlap double, word long"])
 
-    def passes(block: int) -> DataFrame:
-        own = entries.where(F.pmod(F.xxhash64(item_key, question, answer), F.lit(blocks)) == block)
-        index = spark.sparkContext.broadcast(ItemIndex(sorted(map(tuple, own.collect()), key=repr), min_score))
+    def find(block: int, whole: Collection) -> DataFrame:
+        own = entries.where(F.col("_block") == block).drop("_block").toArrow()
+        item_kind = own.schema.field("_item").type
+        texts = sorted((tuple(row.values()) for row in own.to_pylist()), key=repr)
+        index = spark.sparkContext.broadcast(ItemIndex(texts, min_score, whole))
 
         def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 found = [
-                    {key: k, "item": item, item_key: index.value.keys[item], "score": score, "question_overlap": q,
+                    {"_key": k, "_item": index.value.keys[item], "score": score, "question_overlap": q,
                      "answer_overlap": a, "word": word}
                     for k, t in zip(batch.column(0).to_pylist(), batch.column(1), strict=True)
                     for item, (score, q, a, word) in index.value.matches(t.as_py()).items()
                 ]
-                kinds = [(key, batch.schema.field(0).type), ("item", pa.int32()), (item_key, pa.int64())]
-                kinds += [(n, pa.float64()) for n in ("score", "question_overlap", "answer_overlap")]
-                yield pa.RecordBatch.from_pylist(found, pa.schema([*kinds, ("word", pa.int64())]))
+                fields = [("_key", batch.schema.field(0).type), ("_item", item_kind)]
+                fields += [(n, pa.float64()) for n in ("score", "question_overlap", "answer_overlap")]
+                yield pa.RecordBatch.from_pylist(found, pa.schema([*fields, ("word", pa.int64())]))
 
         return rows.mapInArrow(search, schema)
 
-    return reduce(DataFrame.unionAll, map(passes, range(blocks))).drop("item")
+    found = reduce(DataFrame.unionAll, [find(i, whole) for i, whole in enumerate(measure_items(entries, blocks))])
+    return found.withColumnsRenamed({"_key": key, "_item": item_key})

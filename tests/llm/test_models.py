@@ -120,3 +120,22 @@ def test_question_and_answer_must_both_be_there(spark):
     assert {(r.doc_id, r.item_id) for r in decontaminate.contaminated_documents(docs, items).collect()} == {(1, 7), (6, 7)}
     assert decontaminate.contaminated_documents(docs, items.limit(0)).collect() == []
     assert decontaminate.contaminated_documents(docs.limit(0), items).collect() == []
+
+
+def test_matches_do_not_depend_on_how_the_benchmark_is_split(spark):
+    draw = random.Random(4)
+    words = [f"w{int(draw.paretovariate(0.7)) % 2000}" for _ in range(20_000)]
+    items = [(f"item {i}", " ".join(draw.choices(words, k=draw.randint(8, 60))), " ".join(draw.choices(words, k=4))) for i in range(300)]
+    texts = []
+    for i, (_, question, answer) in enumerate(items):
+        parts = question.split()
+        quoted = parts[: len(parts) - draw.randint(0, 4)]  # most items are quoted in part
+        texts.append((None if i % 50 == 0 else f"doc {i}", " ".join([*draw.choices(words, k=30), *quoted, answer])))
+    docs = spark.createDataFrame(texts, "doc_id string, text string")
+    bench = spark.createDataFrame(items, "item_id string, question string, answer string")
+    size = sum(len(f"{q} {a}") for _, q, a in items)
+    found = [
+        sorted(map(tuple, decontaminate.contaminated_documents(docs, bench, index_bytes=b).collect()), key=str)
+        for b in (size + 1, size // 7)
+    ]
+    assert found[0] == found[1] and 100 < len(found[0])
