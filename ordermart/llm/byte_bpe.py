@@ -14,7 +14,7 @@ match that occurs again costs one dictionary lookup.
 import base64
 import os
 from array import array
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import lru_cache
 
 import numpy as np
@@ -140,13 +140,14 @@ def _lists(values: list[np.ndarray]) -> pa.ListArray:
 
 
 def encode(
-    docs: DataFrame, rank_file: str, key: str = "doc_id", text: str = "text", with_offsets: bool = False
+    docs: DataFrame, rank_file: str, key: str = "doc_id", text: str = "text", with_offsets: bool = False,
+    carry: Sequence[str] = (),
 ) -> DataFrame:
-    """(key, ids) of every document, and with ``with_offsets`` each token's first character as ``offsets``.
+    """(key, ids, columns in ``carry``) of every document; ``with_offsets`` adds each token's first character as ``offsets``.
 
     Null and empty texts have no tokens.  Strings that other vocabularies treat
-    as special are ordinary text.  Repeated rows are encoded alike; other
-    columns are ignored.  ``rank_file`` must be readable on every worker.
+    as special are ordinary text.  Repeated rows are encoded alike; columns not
+    named are ignored.  ``rank_file`` must be readable on every worker.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -156,13 +157,14 @@ def encode(
                 part = batch.slice(start, 500)
                 texts = [t or "" for t in part.column(1).to_pylist()]
                 ids = own.encode(texts)
-                columns = [part.column(0), _lists(ids)]
+                columns = [part.column(0), _lists(ids), *part.columns[2:]]
                 if with_offsets:
                     columns.append(_lists([own.offsets(t, i) for t, i in zip(texts, ids, strict=True)]))
-                yield pa.RecordBatch.from_arrays(columns, [key, "ids", "offsets"][: len(columns)])
+                yield pa.RecordBatch.from_arrays(columns, names[: len(columns)])
 
-    rows = docs.select(key, text)
-    schema = f"`{key}` {rows.schema[key].dataType.simpleString()}, ids array<int>"
+    rows, names = docs.select(key, text, *carry), [key, "ids", *carry, "offsets"]
+    others = "".join(f", `{name}` {rows.schema[name].dataType.simpleString()}" for name in carry)
+    schema = f"`{key}` {rows.schema[key].dataType.simpleString()}, ids array<int>{others}"
     return rows.mapInArrow(run, schema + ", offsets array<int>" * with_offsets)
 
 
