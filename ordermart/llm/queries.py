@@ -42,10 +42,12 @@ def fold(key: str, folds: int) -> Column:
 
 def archived_pages(spark: SparkSession, source_dir: str) -> DataFrame:
     """Write every page to web archives, read them back, and return each record's payload facts."""
-    archives = warc.write_archives(table(spark, source_dir, "pages"), new_run_dir(spark, "web_archives"))
+    pages = table(spark, source_dir, "pages")
+    kind = pages.schema["page_id"].dataType
+    archives = warc.write_archives(pages, new_run_dir(spark, "web_archives"))
     return warc.read_archives(archives, payloads=False).select(
-        F.col("record_id").cast("long").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
-        F.col("refers_to").cast("long").alias("refers_to"), "target_uri", "problem",
+        F.col("record_id").cast(kind).alias("page_id"), "payload_bytes", "payload_digest", "record_type",
+        F.col("refers_to").cast(kind).alias("refers_to"), "target_uri", "problem",
     )
 
 

@@ -30,9 +30,12 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ordermart.llm.row_keys import ROW, with_row_keys
+
 WINDOW = 50
 GROUP_BYTES = 8 << 20
 CROWDED = 4096
@@ -302,12 +305,13 @@ def remove_repeated_passages(
     A byte is removed when it lies in a string of ``WINDOW`` bytes that also
     starts in a document with a smaller key; so the first document that holds
     a passage keeps it.  Strings are judged on the input and never cross
-    documents.  Null and empty texts give no spans and no bytes.  Keys must be
-    unique integers; other columns are ignored.
+    documents.  Null and empty texts give no spans and no bytes.  Keys may be of
+    any type that has an order, repeat or be null: every row is a document, null
+    counts as the largest key, and rows with equal keys have a fixed order of
+    their own.  Other columns are ignored.
     """
-    rows = docs.select(
-        F.col(key).cast("long").alias("_key"), F.coalesce(text, F.lit("")).cast("binary").alias("_text")
-    )
+    named = docs.select(F.col(key).alias("_id"), F.coalesce(text, F.lit("")).cast("binary").alias("_text"))
+    rows = with_row_keys(named, "_id", numbers=True).select("_id", F.col(ROW).cast("long").alias("_key"), "_text")
     total = rows.agg(F.sum(F.octet_length("_text"))).first()[0] or 0
     parts = total // group_bytes + 1
     top_bits = min(31, (parts - 1).bit_length())
@@ -322,9 +326,14 @@ def remove_repeated_passages(
     windows = texts.cogroup(repeated.groupBy("part")).applyInArrow(
         lambda k, t, a: _ask_windows(k, own_rows(t), a, top_bits), _QUESTION
     )
+    def cut(table: pa.Table, answers: pa.Table) -> pa.Table:
+        done = _cut(own_rows(table), answers, top_bits)
+        ids = table["_id"].take(pc.index_in(done["_key"], table["_key"]))
+        return done.set_column(0, "_id", ids)
+
     marked = repeated.unionAll(windows.groupBy("bucket").applyInArrow(_answer_windows, _ANSWER))
     out = texts.cogroup(marked.groupBy("part")).applyInArrow(
-        lambda k, t, a: _cut(own_rows(t), a, top_bits),
-        "_key long, spans array<struct<begin:int,end:int>>, kept binary",
+        lambda k, t, a: cut(t, a),
+        f"_id {rows.schema['_id'].dataType.simpleString()}, spans array<struct<begin:int,end:int>>, kept binary",
     )
-    return out.withColumnRenamed("_key", key)
+    return out.withColumnRenamed("_id", key)

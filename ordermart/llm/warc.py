@@ -17,6 +17,7 @@ import re
 import struct
 import uuid
 from collections.abc import Iterator
+from urllib.parse import quote, unquote
 
 import pyarrow as pa
 import zstandard
@@ -24,6 +25,8 @@ from pyarrow import fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ordermart.llm.row_keys import ROW, with_row_keys
+
 ARCHIVE_BYTES = 256 << 20
 DICTIONARY_BYTES = 32 << 10
 TRAINING_BYTES = 2 << 20
@@ -43,13 +46,17 @@ def payload_digest(payload: bytes) -> str:
     return base64.b32encode(hashlib.sha1(payload, usedforsecurity=False).digest()).decode()
 
 
-def _record(key: object, url: str | None, payload: bytes, refers_to: object, date: str) -> bytes:
-    """One record: a full response, or a revisit when ``refers_to`` names another record."""
+def _record_id(key: object) -> str:
+    return f"<urn:record:{'' if key is None else quote(str(key), safe='')}>"
+
+
+def _record(key: object, url: str | None, payload: bytes, date: str, revisit: bool = False, refers_to: object = None) -> bytes:
+    """One record: a full response, or a revisit of the record that ``refers_to`` names."""
     head = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n".encode()
-    block = head + (payload if refers_to is None else b"")
+    block = head + (b"" if revisit else payload)
     fields = {
-        "WARC-Type": "response" if refers_to is None else "revisit",
-        "WARC-Record-ID": f"<urn:record:{key}>",
+        "WARC-Type": "revisit" if revisit else "response",
+        "WARC-Record-ID": _record_id(key),
         "WARC-Date": date,
         "WARC-Payload-Digest": f"sha1:{payload_digest(payload)}",
         "Content-Type": "application/http; msgtype=response",
@@ -57,8 +64,8 @@ def _record(key: object, url: str | None, payload: bytes, refers_to: object, dat
     }
     if url is not None:
         fields["WARC-Target-URI"] = _UNSAFE.sub(lambda m: f"%{ord(m[0]):02X}", url)
-    if refers_to is not None:
-        fields["WARC-Refers-To"] = f"<urn:record:{refers_to}>"
+    if revisit:
+        fields["WARC-Refers-To"] = _record_id(refers_to)
         fields["WARC-Profile"] = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
     header = "".join(f"{name}: {value}\r\n" for name, value in fields.items())
     return b"WARC/1.1\r\n" + header.encode() + b"\r\n" + block + b"\r\n\r\n"
@@ -113,35 +120,37 @@ def write_archives(
 
     Payloads are the pages' UTF-8 bytes, empty for null.  Of equal payloads of
     at least ``min_revisit_bytes`` the page with the largest key is stored and
-    the others refer to it.  Keys must be unique; an empty table writes nothing.
+    the others refer to it.  Keys may repeat or be null: every row gives one
+    record, whose id is then shared or empty, and null counts as the smallest
+    key.  An empty table writes nothing.
     """
-    rows = pages.select(
+    rows = with_row_keys(pages.select(
         F.col(key).alias("_key"), F.col(url).alias("_url"), F.coalesce(html, F.lit("")).cast("binary").alias("_payload")
-    )
-    sketched = rows.select("_key", F.sha1("_payload").alias("_digest"), F.octet_length("_payload").alias("_bytes"))
+    ), "_key")
+    sketched = rows.select(ROW, "_key", F.sha1("_payload").alias("_digest"), F.octet_length("_payload").alias("_bytes"))
     stored = (
         sketched.where(F.col("_bytes") >= min_revisit_bytes)
         .groupBy("_digest")
-        .agg(F.max("_key").alias("_stored"), F.count(F.lit(1)).alias("_copies"))
+        .agg(F.max(F.struct("_key", ROW)).alias("_stored"), F.count(F.lit(1)).alias("_copies"))
         .where("_copies > 1")
     )
     revisits = (
         sketched.where(F.col("_bytes") >= min_revisit_bytes)
         .join(stored, "_digest")
-        .where("_key != _stored")
-        .select("_key", F.col("_stored").alias("_refers_to"))
+        .where(F.col(ROW) != F.col(f"_stored.{ROW}"))
+        .select(ROW, F.lit(True).alias("_revisit"), F.col("_stored._key").alias("_refers_to"))
     )
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         records = (
-            _record(k.as_py(), u.as_py(), p.as_py(), r.as_py(), date)
+            _record(k.as_py(), u.as_py(), p.as_py(), date, bool(v.as_py()), r.as_py())
             for batch in batches
-            for k, u, p, r in zip(*batch.columns, strict=True)
+            for k, u, p, v, r in zip(*batch.columns, strict=True)
         )
         for path, count in write_archive(records, folder):
             yield pa.RecordBatch.from_arrays([pa.array([path]), pa.array([count])], ["path", "records"])
 
-    joined = rows.join(revisits, "_key", "left").select("_key", "_url", "_payload", "_refers_to")
+    joined = rows.join(revisits, ROW, "left").select("_key", "_url", "_payload", "_revisit", "_refers_to")
     return joined.mapInArrow(write, "path string, records long").checkpoint()
 
 
@@ -177,7 +186,7 @@ def parse_record(data: bytes) -> dict:
     head, gap, rest = data.partition(b"\r\n\r\n")
     version, *lines = head.decode("utf-8", "replace").split("\r\n")
     fields = {n.strip().lower(): v.strip() for n, colon, v in (line.partition(":") for line in lines) if colon}
-    plain = lambda name: fields[name].strip("<>").removeprefix("urn:record:") if name in fields else None  # a bare id
+    plain = lambda name: unquote(fields.get(name, "").strip("<>").removeprefix("urn:record:")) or None  # a bare id
     block = rest[:-4]
     http, _, payload = block.partition(b"\r\n\r\n")
     kind = fields.get("warc-type")

@@ -9,6 +9,7 @@ import pytest
 import xxhash
 
 from ordermart.llm import exact_dedup, repeated_spans, simhash
+from ordermart.llm.queries import documents_without_repeats, table
 
 SCHEMA = "doc_id long, text string, head string, low string, _n int, part string"
 
@@ -129,5 +130,24 @@ def test_repeated_passages(spark, monkeypatch, group_bytes, crowded):
     assert {r[0]: ([[s.begin, s.end] for s in r[1]], bytes(r[2])) for r in found} == brute_cut(texts)
 
 
+def test_passages_repeat_between_rows_whatever_their_ids(spark):
+    shared, own = "shared words " * 6, "some other words that only one text has, and no more"
+    rows = [("b", shared), ("a", own + shared), ("a", None), (None, shared), (None, own)]
+    docs = spark.createDataFrame([(k, t, 1) for k, t in rows], "doc_id string, text string, _key int")
+    found = repeated_spans.remove_repeated_passages(docs).collect()
+    assert sorted(((r.doc_id, bytes(r.kept).decode()) for r in found), key=str) == sorted(
+        [("b", ""), ("a", own + shared), ("a", ""), (None, ""), (None, "")], key=str
+    )
+
+
+def test_what_is_left_of_the_documents_of_a_folder(spark, small_dir):
+    texts = {r.doc_id: r.text for r in table(spark, small_dir, "documents").collect()}
+    expected = {
+        key: (len((texts[key] or "").encode()), sum(e - b for b, e in spans), len(spans), hashlib.sha256(kept).hexdigest())
+        for key, (spans, kept) in brute_cut(texts).items()
+    }
+    assert {r[0]: tuple(r[1:5]) for r in documents_without_repeats(spark, small_dir).collect()} == expected
+
+
 def test_no_documents_have_no_repeats(spark):
     assert repeated_spans.remove_repeated_passages(frame(spark, {})).collect() == []

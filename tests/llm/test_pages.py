@@ -6,6 +6,7 @@ import hashlib
 import pytest
 
 from ordermart.llm import html_text, warc
+from ordermart.llm.queries import archived_pages, table
 
 PAGES = {
     1: ("http://a.example/1", "<p>same</p>" * 50), 2: ("http://a.example/2\r\nX: y", "<p>same</p>" * 50), 3: (None, None),
@@ -39,6 +40,28 @@ def test_archives_of_many_pages_have_a_dictionary_and_stay_small(spark, scratch,
         assert int.from_bytes(archive.read(4), "little") == warc.DICTIONARY_FRAME
 
 
+def test_every_row_is_archived_once_whatever_its_key(spark, scratch):
+    rows = [("a b", "x"), ("a b", "x"), ("é>\r\n", "x"), (None, "x"), (None, "y"), (None, "y"), ("a", "z")]
+    made_up = spark.createDataFrame([(k, None, h) for k, h in rows], "page_id string, url string, html string")
+    found = warc.read_archives(warc.write_archives(made_up, scratch)).collect()
+    assert all(r.problem is None for r in found)
+    assert sorted(((r.record_id or "", r.record_type, r.refers_to) for r in found), key=str) == sorted([
+        ("a b", "revisit", "é>\r\n"), ("a b", "revisit", "é>\r\n"), ("é>\r\n", "response", None), ("", "revisit", "é>\r\n"),
+        ("", "response", None), ("", "revisit", None), ("a", "response", None),
+    ], key=str)
+
+
+def test_pages_of_a_folder_are_archived(spark, small_dir):
+    html = {r.page_id: (r.html or "").encode() for r in table(spark, small_dir, "pages").collect()}
+    last = {payload: key for key, payload in sorted(html.items())}
+    found = {r.page_id: r for r in archived_pages(spark, small_dir).collect()}
+    assert set(found) == set(html)
+    for key, payload in html.items():
+        kind, refers_to = ("response", None) if last[payload] == key else ("revisit", last[payload])
+        digest = base64.b32encode(hashlib.sha1(payload).digest()).decode()
+        assert found[key][:5] == (key, len(payload), digest, kind, refers_to)
+
+
 def test_no_pages_write_no_archive(spark, scratch):
     assert warc.write_archives(pages(spark, {}), scratch).collect() == []
 
@@ -51,7 +74,7 @@ def test_broken_archives_and_records_are_reported(spark, scratch):
         archive.write(data[:-20])
     rows = warc.read_archives(spark.createDataFrame([(f"{scratch}/cut.warc.zst",)], "path string")).collect()
     assert [r.record_id for r in rows] == [None] and rows[0].problem
-    record = warc._record(1, "u", b"abc", None, "2020-01-01T00:00:00Z")
+    record = warc._record(1, "u", b"abc", "2020-01-01T00:00:00Z")
     assert warc.parse_record(record)["problem"] is None
     assert "length" in warc.parse_record(record.replace(b"abc", b"abcd"))["problem"]
     assert "payload" in warc.parse_record(record.replace(b"abc", b"abd"))["problem"]

@@ -19,7 +19,7 @@ def test_stages_only_drop_documents_and_keep_their_columns(spark, small_dir):
 
 
 def test_stages_pass_on_columns_that_clash_with_their_own(spark, small_dir):
-    docs = table(spark, small_dir, "documents").withColumns({name: F.lit(None).cast("string") for name in ("score", "simhash", "_id", "keep_id")})
+    docs = table(spark, small_dir, "documents").withColumns({name: F.lit(None).cast("string") for name in ("score", "simhash", "_id", "keep_id", "_row_key")})
     for _, stage in corpus_pipeline.STAGES[:-1]:
         kept = stage(spark, docs, small_dir)
         assert kept.columns == docs.columns and kept.count() > 0
