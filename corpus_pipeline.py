@@ -7,6 +7,8 @@ executor never repeats more than one stage.  Documents may lack an id or share
 one: stages drop rows, not ids.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,30 +27,33 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     return found.where("not rejected").select(*[kept.get(name, F.col(name)).alias(name) for name in docs.columns])
 
 
+def without(docs: DataFrame, find: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The documents but for the rows whose ``ROW`` keys ``find`` returns."""
+    rows = with_row_keys(docs.withColumnRenamed(ROW, f"{ROW}_before"))
+    return rows.join(find(rows).select(ROW), ROW, "left_anti").drop(ROW).toDF(*docs.columns)
+
+
 def drop_exact_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first document of each text."""
-    rows = with_row_keys(docs)
-    dropped = exact_dedup.exact_duplicates(rows, ROW).where("not kept").select(ROW)
-    return rows.join(dropped, ROW, "left_anti").drop(ROW)
+    return without(docs, lambda rows: exact_dedup.exact_duplicates(rows, ROW).where("not kept"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first document of each group of near duplicates."""
-    rows = with_row_keys(docs)
-    groups = simhash.near_duplicates(rows, shingle_words=3, max_bits=2, key=ROW)
-    return rows.join(groups.where(F.col(ROW) != F.col("component_id")).select(ROW), ROW, "left_anti").drop(ROW)
+    later = F.col(ROW) != F.col("component_id")
+    return without(docs, lambda rows: simhash.near_duplicates(rows, shingle_words=3, max_bits=2, key=ROW).where(later))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that contain a benchmark item."""
-    rows = with_row_keys(docs)
-    found = decontaminate.contaminated_documents(rows, benchmark_items(spark, sf_dir), key=ROW).select(ROW)
-    return rows.join(found, ROW, "left_anti").drop(ROW)
+    items = benchmark_items(spark, sf_dir)
+    return without(docs, lambda rows: decontaminate.contaminated_documents(rows, items, key=ROW))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The token ids of every document, ready for training."""
-    return byte_bpe.encode(docs, rank_file())
+    """The token ids of every document, ready for training, beside its other columns but the text."""
+    others = [name for name in docs.columns if name not in ("doc_id", "text", "ids")]
+    return byte_bpe.encode(docs, rank_file(), carry=others)
 
 
 STAGES = [
