@@ -8,7 +8,7 @@ from ordermart.functions.dates import date_parts, month_label, parse_survey_date
 from ordermart.functions.money import exact_product, local_amount, local_currency, round_money
 from ordermart.functions.recode import recode
 from ordermart.functions.text import strip_prefix
-from ordermart.functions.xml import first_text, nested_first_text, truncated_int
+from ordermart.functions.xml import first_text, first_texts, nested_first_text, truncated_int
 
 __all__ = [
     "date_parts",
@@ -22,6 +22,7 @@ __all__ = [
     "recode",
     "strip_prefix",
     "first_text",
+    "first_texts",
     "nested_first_text",
     "truncated_int",
 ]

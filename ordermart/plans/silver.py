@@ -20,7 +20,7 @@ from ordermart.functions.dates import parse_survey_date
 from ordermart.functions.money import local_amount, local_currency, round_money
 from ordermart.functions.recode import recode
 from ordermart.functions.text import strip_prefix
-from ordermart.functions.xml import first_text, nested_first_text, truncated_int
+from ordermart.functions.xml import first_texts, nested_first_text, truncated_int
 from ordermart.operators.columns import drop_columns, fill_defaults
 from ordermart.operators.segment import is_consumer
 from ordermart.operators.versions import last_per_key
@@ -71,8 +71,7 @@ def contact_fields(doc) -> dict:
 def survey_fields(doc) -> dict:
     """The thirteen survey fields of a Demographics document, typed."""
     fields = {}
-    for name in SURVEY_COLUMNS:
-        text = first_text(doc, name)
+    for name, text in first_texts(doc, SURVEY_COLUMNS).items():
         if name in SURVEY_INT_FIELDS:
             fields[name] = truncated_int(text)
         elif name in SURVEY_DATE_FIELDS:

@@ -9,7 +9,7 @@ from ordermart.functions.dates import date_parts, parse_survey_date
 from ordermart.functions.money import local_amount, local_currency, round_money
 from ordermart.functions.recode import recode
 from ordermart.functions.text import strip_prefix
-from ordermart.functions.xml import first_text, nested_first_text, truncated_int
+from ordermart.functions.xml import first_text, first_texts, nested_first_text, truncated_int
 from ordermart.operators.columns import drop_columns, fill_defaults
 from ordermart.operators.merge import DuplicateSourceKeys, insert_missing, upsert, upsert_latest
 from ordermart.operators.ranking import equal_groups, global_rank
@@ -46,10 +46,23 @@ def test_survey_text_first_non_empty_untrimmed(spark):
     assert values(df.orderBy("i").select(first_text(F.col("d"), "b").alias("v"))) == ["2", " 1 ", None]
 
 
-def test_malformed_document_fails(spark):
-    df = spark.createDataFrame([("<a><b>",)], "d string")
-    with pytest.raises(Exception):
-        df.select(first_text(F.col("d"), "b")).collect()
+def test_fields_read_together_are_those_read_one_by_one(spark):
+    inner = ["", "<b/><b>2</b>", "<b> 1 </b><c/>", "<b x='1'>3</b><c>R&amp;D &#233;</c>", "<n:b>4</n:b><B>no</B>", "<d><b>5</b></d><c>6</c>",
+             "<d/><c>7</c>tail", "<b>a<!-- x -->z</b>", "<b><![CDATA[<c>]]></b>", "<!-- <b>no</b> --><b>8</b>", "<b>1 > 0</b>", "<b>x<![CDATA[y]]></b>", "<d x='/>'><b>1</b></d>", "<d><e/><c>9</c></d>",
+             "\n  <b>10</b>\n  <c>\n</c>\n", "<b></b><b></b>", "<b>NULL</b><c>null</c>"]
+    docs = [head + f"<a xmlns:n='urn:n' xmlns='urn:a'>{text}</a>" for text in inner for head in ("", "<?xml version='1.0'?>\n")]
+    df = spark.createDataFrame([(d,) for d in [*docs, "<a/>", "", None]], "d string")
+    doc, names = F.col("d"), ["b", "c"]
+    for row in df.select("d", F.array(*first_texts(doc, names).values()), F.array(*[first_text(doc, n) for n in names])).collect():
+        assert row[1] == row[2], row[0]
+
+
+@pytest.mark.parametrize("text", ["<a><b>", "<a><b>1</b>", "<a><b>1</c></a>", "<a><b>1</b></a><a/>", "text"])
+def test_malformed_document_fails(spark, text):
+    df = spark.createDataFrame([(text,)], "d string")
+    for value in (first_text(F.col("d"), "b"), first_texts(F.col("d"), ["b"])["b"]):
+        with pytest.raises(Exception):
+            df.select(value).collect()
 
 
 def test_truncated_int(spark):
