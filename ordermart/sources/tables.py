@@ -95,8 +95,14 @@ def replace_partitions(df: DataFrame, path: str, column: str, values: list) -> N
     ensure_table(spark, path, schema)
     overwrite_partitions(df, path, [column])
     filled = {row[0] for row in df.select(column).distinct().collect()}
+    empty_partitions(spark, path, column, set(values) - filled)
+
+
+def empty_partitions(spark: SparkSession, path: str, column: str, values) -> None:
+    """Overwrite the partitions named by ``values``, where they exist, with no rows."""
+    schema = StructType([f for f in read_table(spark, path).schema if f.name != column])
     files, _ = _hadoop(spark, path)
-    for value in set(values) - filled:
+    for value in values:
         folder = f"{path}/{column}={value}"
         if files.exists(spark._jvm.org.apache.hadoop.fs.Path(folder)):
             spark.createDataFrame([], schema).write.mode("overwrite").parquet(folder)

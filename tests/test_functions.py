@@ -1,12 +1,12 @@
 """Edge cases of the column functions and operators on small rows built here."""
 
-from decimal import Decimal
+from decimal import ROUND_HALF_UP, Decimal, localcontext
 
 import pytest
 from pyspark.sql import functions as F
 
 from ordermart.functions.dates import date_parts, parse_survey_date
-from ordermart.functions.money import local_amount, local_currency, round_money
+from ordermart.functions.money import exact_product, exact_quotient, local_amount, local_currency, round_money
 from ordermart.functions.recode import recode
 from ordermart.functions.text import strip_prefix
 from ordermart.functions.xml import first_text, first_texts, nested_first_text, truncated_int
@@ -98,6 +98,19 @@ def test_rounding_half_away_from_zero(spark):
         Decimal("1.01"), Decimal("-0.13"), Decimal("0.03")]
 
 
+def test_products_and_quotients_are_exact_for_all_declared_amounts(spark):
+    pairs = [("0.005", "1"), ("-0.005", "1"), ("10", "3"), ("-10", "3"), ("0.05", "0.1"), ("0.333333", "0.15"),
+             ("123456789012345678901234.565", "7.0001"), ("999999999999999.9999", "999999999999999.9999"), ("0", "2"), (None, "2")]
+    rows = [(i, a and Decimal(a), Decimal(r)) for i, (a, r) in enumerate(pairs)]
+    df = spark.createDataFrame(rows, "i int, a decimal(38,6), r decimal(19,4)").withColumn("cents", round_money(F.col("a")))
+    got = df.select("a", "r", "cents", round_money(exact_product(F.col("a"), F.col("r"))).alias("product"),
+                    exact_quotient(F.col("cents"), F.col("r")).alias("quotient")).collect()
+    with localcontext(prec=100):
+        for a, r, cents, product, quotient in got:
+            wanted = [None, None] if a is None else [v.quantize(Decimal("0.01"), ROUND_HALF_UP) for v in (a * r, cents / r)]
+            assert [product, quotient] == wanted
+
+
 def test_local_amounts(spark):
     rows = [(0, Decimal("10"), None, None), (1, Decimal("10"), "USD", Decimal("2")),
             (2, Decimal("10"), "EUR", Decimal("2")), (3, Decimal("10"), "EUR", None),
