@@ -10,13 +10,15 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ordermart.functions.dates import date_parts, yyyymm
-from ordermart.functions.money import MONEY, local_amount, local_currency, round_money
+from ordermart.functions.money import MONEY, exact_product, exact_quotient, local_amount, local_currency, round_money
 from ordermart.functions.recode import recode
 from ordermart.operators.running import running_total
 from ordermart.operators.versions import first_per_key, last_per_key
-from ordermart.plans.lines import line_revenue, open_lines, order_date, with_segment
-from ordermart.rules import B2B, B2C, FIRST_LINE_ORDER, STATUS_LABELS, UNKNOWN, VERSION_ORDER
+from ordermart.plans.lines import line_revenue, open_lines, order_date, read_extract_table, with_segment
+from ordermart.plans.quality import daily_rate_calendar
+from ordermart.rules import B2B, B2C, BASE_CURRENCY, FIRST_LINE_ORDER, STATUS_LABELS, UNKNOWN, VERSION_ORDER
 from ordermart.operators.segment import is_consumer
+from ordermart.sources.extract import read_source
 
 
 def _sum_money(col) -> F.Column:
@@ -366,3 +368,36 @@ def sorted_order_dates(lines: DataFrame) -> DataFrame:
 
 def run_sorted_order_dates(spark, source_dir):
     return sorted_order_dates(open_lines(spark, source_dir))
+
+
+# --- exchange gains --------------------------------------------------------------
+
+
+def exchange_gain_by_ship_month(extract: DataFrame, rates: DataFrame) -> DataFrame:
+    """Gain or loss from rates that moved between order and shipment, per currency and month of shipment.
+
+    An order is owed in local currency at the rate it was placed at; it is worth
+    that amount at the rate last published on or before the day it was shipped.
+    Orders that lack either rate are counted as ``unrated`` and add no amount.
+    """
+    header = last_per_key(extract, ["SalesOrderID"], VERSION_ORDER, ["ShipDate", "ToCurrencyCode", "TotalDue", "AverageRate"])
+    orders = header.where(F.col("ShipDate").isNotNull() & (F.col("ToCurrencyCode") != F.lit(BASE_CURRENCY))).select(
+        "ToCurrencyCode", F.to_date("ShipDate").alias("day"), round_money(F.col("TotalDue")).alias("usd_ordered"),
+        round_money(exact_product(F.col("TotalDue"), F.col("AverageRate"))).alias("local_due"))
+    published = rates.where((F.col("FromCurrencyCode") == F.lit(BASE_CURRENCY)) & (F.col("AverageRate") > 0))
+    daily = last_per_key(published.withColumn("CurrencyRateDate", F.to_date("CurrencyRateDate")),
+                         ["ToCurrencyCode", "CurrencyRateDate"], ["CurrencyRateID"], ["AverageRate"])
+    until = extract.agg(F.max(F.to_date("ShipDate"))).first()[0]
+    calendar = daily_rate_calendar(daily, until).select("ToCurrencyCode", "day", F.col("AverageRate").alias("_rate"))
+    rated = F.col("local_due").isNotNull() & F.col("_rate").isNotNull()
+    valued = orders.join(calendar, ["ToCurrencyCode", "day"], "left").withColumn(
+        "usd_shipped", exact_quotient(F.col("local_due"), F.col("_rate")))
+    amounts = ["local_due", "usd_ordered", "usd_shipped"]
+    totals = valued.groupBy("ToCurrencyCode", F.date_format("day", "yyyyMM").alias("yyyymm")).agg(
+        F.count(F.lit(1)).alias("orders"), F.count_if(~rated).alias("unrated"),
+        *[F.coalesce(_sum_money(F.when(rated, F.col(c))), F.lit(0).cast(MONEY)).alias(c) for c in amounts])
+    return totals.withColumn("gain", (F.col("usd_shipped") - F.col("usd_ordered")).cast(MONEY))
+
+
+def run_exchange_gain_by_ship_month(spark, source_dir):
+    return exchange_gain_by_ship_month(read_extract_table(spark, source_dir), read_source(spark, source_dir, "currency_rates"))
