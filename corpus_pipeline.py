@@ -7,7 +7,8 @@ executor never repeats more than one stage.  Documents may lack an id or share
 one: stages drop rows, not ids.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -65,11 +66,37 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's documents and return the last one's rows."""
+def stage_results(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Iterator[tuple[str, DataFrame]]:
+    """Apply the stages to documents one by one; yields each one's name and stored rows."""
     folder = new_run_dir(spark, "corpus_pipeline")
-    docs = table(spark, sf_dir, "documents")
     for name, stage in STAGES:
         stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
         docs = spark.read.parquet(f"{folder}/{name}")
+        yield name, docs
+
+
+def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Apply all stages to the folder's documents and return the last one's rows."""
+    *_, (_, docs) = stage_results(spark, table(spark, sf_dir, "documents"), sf_dir)
     return docs
+
+
+def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What each source and language adds to the corpus, in the folder's documents (step 0) and after every stage.
+
+    Documents are measured once, before the first stage, and carry their figures
+    through all of them.  The language is the labelled one in step 0 and the
+    predicted one afterwards; sources and languages may be NULL.
+    """
+    docs = table(spark, sf_dir, "documents")
+    columns = [name for name in docs.columns if name != "doc_id"]
+    measured = new_run_dir(spark, "measured_documents")
+    byte_bpe.encode(docs, rank_file(), carry=columns).select(
+        *docs.columns, F.coalesce(F.char_length("text"), F.lit(0)).cast("long").alias("_characters"),
+        F.size("ids").cast("long").alias("_tokens")).write.parquet(measured)
+    docs = spark.read.parquet(measured)
+    steps = [("documents", docs), *stage_results(spark, docs, sf_dir)]
+    return reduce(DataFrame.unionByName, [
+        rows.groupBy(F.lit(step).alias("step"), F.lit(name).alias("stage"), "source", "lang").agg(
+            F.count(F.lit(1)).alias("documents"), F.sum("_characters").alias("characters"), F.sum("_tokens").alias("tokens"))
+        for step, (name, rows) in enumerate(steps)])
