@@ -40,3 +40,16 @@ def test_repeated_rows_and_missing_ids_are_dropped_like_others(spark, small_dir)
         docs = stage(spark, docs, small_dir).checkpoint()
     kept = sorted((r.doc_id or 0, r.text.strip()) for r in docs.collect())
     assert kept == sorted([(1, text(3)), (0, text(5)), (2, text(7)), (2, text(11))])
+
+
+def test_source_mix_adds_up_before_and_after_the_stages(spark, small_dir):
+    docs, steps = table(spark, small_dir, "documents"), {}
+    for row in corpus_pipeline.source_mix(spark, small_dir).collect():
+        total = steps.setdefault(row.step, [0, 0, 0])
+        for i, value in enumerate((row.documents, row.characters, row.tokens)):
+            total[i] += value
+    assert sorted(steps) == list(range(len(corpus_pipeline.STAGES) + 1))
+    assert steps[0][:2] == list(docs.agg(F.count("*"), F.sum(F.length("text"))).first())
+    assert all(after <= before for i in range(5) for after, before in zip(steps[i + 1], steps[i]))
+    tokens = corpus_pipeline.run(spark, small_dir)
+    assert [steps[5][0], steps[5][2]] == list(tokens.agg(F.count("*"), F.sum(F.size("ids"))).first())
