@@ -1,5 +1,6 @@
 """Jobs about customers that are tested by brute force or by how well they predict."""
 
+import math
 import os
 from collections import defaultdict
 from decimal import ROUND_HALF_UP, Decimal
@@ -76,3 +77,20 @@ def test_scores_without_a_past_or_an_order(spark, small_dir):
     one_day = extract.withColumn("OrderDate", F.lit("2024-01-01").cast("timestamp_ntz"))
     assert analytics.repeat_purchase_scores(one_day).collect() == []
     assert {r["score"] for r in analytics.repeat_purchase_scores(one_day, horizon_days=0).collect()} == {0.0}
+
+
+def test_recommendations_are_the_same_for_a_few_candidates_at_a_time(spark):
+    # Purchases made up for the test; customer 0 has bought everything, customer 1 the same product twice.
+    bought = {0: set(range(12)), 1: {3}, **{c: {(c * k) % 11 for k in range(1, 2 + c % 5)} for c in range(2, 40)}}
+    rows = [(c, p) for c, products in bought.items() for p in products] + [(1, 3)]
+    lines = spark.createDataFrame(rows, "CustomerID bigint, ProductID bigint")
+    buyers = {p: {c for c in bought if p in bought[c]} for p in range(12)}
+    expected = []
+    for customer, own in bought.items():
+        scores = {p: round(sum(len(buyers[p] & buyers[o]) / math.sqrt(len(buyers[p]) * len(buyers[o])) for o in own), 6)
+                  for p in buyers if p not in own}
+        best = sorted((-score, p) for p, score in scores.items() if score > 0)[:5]
+        expected += [(customer, rank, p, -score) for rank, (score, p) in enumerate(best, 1)]
+    for at_once in (60, 1_000_000):
+        found = analytics.product_recommendations(lines, at_once=at_once)
+        assert sorted(tuple(r) for r in found.collect()) == sorted(expected)
