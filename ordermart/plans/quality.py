@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from ordermart.functions.money import local_currency, round_money
 from ordermart.operators.merge import insert_missing
-from ordermart.operators.versions import last_per_key
+from ordermart.operators.versions import last_per_key, side_by_side
 from ordermart.plans.lines import open_lines, read_extract_table
 from ordermart.rules import BASE_CURRENCY, LINE_KEY, PERSON_TYPE_CODES, STATUS_LABELS, VERSION_ORDER
 from ordermart.session import new_run_dir
@@ -108,7 +108,7 @@ def line_version_changes(extract: DataFrame) -> DataFrame:
     previous version is found by a window over each line's few versions.
     """
     compared = [c for c in extract.columns if c not in UNCOMPARED]
-    versions = extract.groupBy(*LINE_KEY, "batch_id").agg(
+    versions = side_by_side(extract, LINE_KEY[0]).groupBy(*LINE_KEY, "batch_id").agg(
         F.max_by(F.struct(*compared), F.col("extract_seq")).alias("_v")
     )
     from pyspark.sql import Window
