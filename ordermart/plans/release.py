@@ -28,8 +28,7 @@ def consumer_attributes(consumers: DataFrame, attributes) -> DataFrame:
     """Each customer's attributes, from its first line: columns of the line or fields of its survey document."""
     own = [a for a in attributes if a not in SURVEY_COLUMNS]
     first = first_per_key(consumers, ["CustomerID"], FIRST_LINE_ORDER, [SURVEY, *own])
-    keyed = first.withColumns({"SalesOrderID": F.lit(0).cast("long"), "SalesOrderDetailID": F.col("CustomerID")})
-    return with_document_fields(keyed, contact=False, survey=True).select("CustomerID", *attributes)
+    return with_document_fields(first, contact=False, survey=True, group="CustomerID").select("CustomerID", *attributes)
 
 
 def detail_levels(customers: DataFrame, attributes, smallest: int) -> DataFrame:
