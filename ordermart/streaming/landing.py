@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from ordermart.functions.money import MONEY, round_money
 from ordermart.functions.recode import recode
 from ordermart.operators.merge import insert_missing
-from ordermart.operators.versions import latest_per_key
+from ordermart.operators.versions import latest_per_key, side_by_side
 from ordermart.plans.bronze import BLOCK, DEFAULT_BLOCK_SIZE, block_of, read_bronze
 from ordermart.rules import LINE_KEY, STATUS_LABELS, UNKNOWN, VERSION_ORDER
 from ordermart.session import new_run_dir
@@ -72,6 +72,11 @@ RUN_BLOCK = "run_block"
 RUNS_PER_BLOCK = 30
 
 
+def without_copies(rows: DataFrame) -> DataFrame:
+    """Each ``extract_seq`` once; copies are alike in every column, so they lie together by order."""
+    return side_by_side(rows, LINE_KEY[0]).dropDuplicates([LINE_KEY[0], "extract_seq"])
+
+
 def stream_dedup_copies(spark: SparkSession, landing_dir: str, root: str, file_glob: str = None,
                         max_files_per_trigger: int = None) -> DataFrame:
     """Every landed row once: exact re-delivered copies share ``extract_seq``.
@@ -84,7 +89,7 @@ def stream_dedup_copies(spark: SparkSession, landing_dir: str, root: str, file_g
     sink = f"{root}/deduplicated"
 
     def add(batch: DataFrame, epoch: int):
-        rows = batch.dropDuplicates(["extract_seq"]).withColumn(
+        rows = without_copies(batch).withColumn(
             RUN_BLOCK, F.floor(F.col("batch_id") / RUNS_PER_BLOCK).cast("long"))
         if table_exists(spark, sink):
             blocks = [r[0] for r in rows.select(RUN_BLOCK).distinct().collect()]

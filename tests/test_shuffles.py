@@ -6,6 +6,7 @@ import re
 from ordermart.plans import bronze, quality, silver
 from ordermart.plans.lines import open_lines, read_extract_table
 from ordermart.sources.extract import table_path
+from ordermart.streaming import landing as streams
 
 
 def _shuffles(df, column: str) -> int:
@@ -27,3 +28,13 @@ def test_versions_are_compared_where_they_are(spark, small_dir):
 def test_first_ingest_writes_its_rows_once(spark, small_dir, scratch):
     bronze.ingest(spark, table_path(small_dir, "order_extract"), f"{scratch}/bronze")
     assert os.listdir(scratch) == ["bronze"]
+
+
+def test_copies_are_dropped_among_the_rows_of_an_order(spark):
+    # Rows made up for the test: the second was delivered twice.
+    rows = spark.createDataFrame([(1, 10, "a"), (1, 11, "b"), (1, 11, "b"), (2, 12, "a")],
+                                 "SalesOrderID bigint, extract_seq bigint, Comment string")
+    once = streams.without_copies(rows)
+    assert _shuffles(once, "Comment") == 1
+    assert "hashpartitioning(SalesOrderID" in once._jdf.queryExecution().toString()
+    assert sorted(tuple(r) for r in once.collect()) == [(1, 10, "a"), (1, 11, "b"), (2, 12, "a")]
