@@ -1,11 +1,16 @@
 """Whole order lines travel once: what is grouped by line or joined by order uses the same shuffle."""
 
+import glob
 import os
 import re
 
+import pyarrow.parquet as pq
+
+from ordermart.operators.versions import side_by_side
 from ordermart.plans import bronze, quality, silver
 from ordermart.plans.lines import open_lines, read_extract_table
 from ordermart.sources.extract import table_path
+from ordermart.sources.tables import merge_keyed, stage_and_replace
 from ordermart.streaming import landing as streams
 
 
@@ -38,3 +43,26 @@ def test_copies_are_dropped_among_the_rows_of_an_order(spark):
     assert _shuffles(once, "Comment") == 1
     assert "hashpartitioning(SalesOrderID" in once._jdf.queryExecution().toString()
     assert sorted(tuple(r) for r in once.collect()) == [(1, 10, "a"), (1, 11, "b"), (2, 12, "a")]
+
+
+def test_large_tables_are_dealt_to_more_tasks(spark):
+    assert side_by_side(spark.range(1_000_000), "id").rdd.getNumPartitions() == 10
+
+
+def test_large_merges_are_dealt_to_more_tasks(spark, scratch):
+    rows = spark.range(1_000_000).selectExpr("id", "id AS version", "id div 1000000 AS block")
+    merge_keyed(spark, rows, f"{scratch}/merged", ["id"], ["version"], "block")
+    files = glob.glob(f"{scratch}/merged/block=0/*.parquet")
+    assert len(files) == 10
+    assert pq.ParquetFile(files[0]).metadata.row_group(0).column(0).compression == "ZSTD"
+
+
+def test_replaced_partitions_keep_their_rows_and_the_session_its_settings(spark, scratch):
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    rows = spark.range(10).selectExpr("id", "0L AS version", "id % 3 AS block")
+    merge_keyed(spark, rows, f"{scratch}/t", ["id"], ["version"], "block")
+    stored = spark.read.parquet(f"{scratch}/t")
+    stage_and_replace(stored.where("block = 1").selectExpr("id", "version + 1 AS version", "block"), f"{scratch}/t", ["block"])
+    found = {(r["id"], r["version"], r["block"]) for r in spark.read.parquet(f"{scratch}/t").collect()}
+    assert found == {(i, int(i % 3 == 1), i % 3) for i in range(10)}
+    assert spark.conf.get("spark.sql.files.maxPartitionBytes") == before
