@@ -7,7 +7,7 @@ import re
 import pyarrow.parquet as pq
 
 from ordermart.operators.versions import side_by_side
-from ordermart.plans import bronze, quality, silver
+from ordermart.plans import bronze, gold, quality, silver
 from ordermart.plans.lines import open_lines, read_extract_table
 from ordermart.sources.extract import table_path
 from ordermart.sources.tables import merge_keyed, stage_and_replace
@@ -66,3 +66,10 @@ def test_replaced_partitions_keep_their_rows_and_the_session_its_settings(spark,
     found = {(r["id"], r["version"], r["block"]) for r in spark.read.parquet(f"{scratch}/t").collect()}
     assert found == {(i, int(i % 3 == 1), i % 3) for i in range(10)}
     assert spark.conf.get("spark.sql.files.maxPartitionBytes") == before
+
+
+def test_marts_hold_only_what_their_tables_need(spark, small_dir):
+    lines = silver.enrich(silver.flatten(open_lines(spark, small_dir)))
+    with gold.held_for(lines, [gold.STATUS]) as held:
+        assert set(held.columns) == {"SalesOrderID", "SalesOrderDetailID", "Status", "StatusDescription", "PersonType", "OrderTime",
+                                     "batch_id"}
