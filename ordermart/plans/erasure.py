@@ -39,7 +39,8 @@ def lapsed_customers(landing: DataFrame, retention_days: int = RETENTION_DAYS) -
 def erase(rows: DataFrame, lapsed: DataFrame) -> DataFrame:
     """The rows with every personal column NULL for lapsed customers."""
     personal = [c for c in rows.columns if c in PERSONAL]
-    marked = rows.join(lapsed.withColumn("_lapsed", F.lit(True)), "CustomerID", "left")
+    # Ids alone, which every task can hold; so the rows stay where they are.
+    marked = rows.join(F.broadcast(lapsed.withColumn("_lapsed", F.lit(True))), "CustomerID", "left")
     blank = {c: F.when(F.col("_lapsed").isNull(), F.col(c)) for c in personal}
     return marked.withColumns(blank).select(*rows.columns)
 
@@ -55,7 +56,7 @@ def erase_lapsed_customers(spark: SparkSession, landing_path: str, root: str, re
     folder = new_run_dir(spark, "lapsed_customers")
     publish_leftovers(spark, landing_path, [])
     lapsed_customers(read_table(spark, landing_path), retention_days).write.parquet(folder)
-    lapsed = read_table(spark, folder)
+    lapsed = F.broadcast(read_table(spark, folder))
     counts = []
     for name, path in tables.items():
         blocks = [BLOCK] if BLOCK in read_table(spark, path).columns else []

@@ -7,7 +7,7 @@ import re
 import pyarrow.parquet as pq
 
 from ordermart.operators.versions import side_by_side
-from ordermart.plans import bronze, gold, quality, silver
+from ordermart.plans import bronze, erasure, gold, quality, silver
 from ordermart.plans.lines import open_lines, read_extract_table
 from ordermart.sources.extract import table_path
 from ordermart.sources.tables import merge_keyed, stage_and_replace
@@ -73,3 +73,16 @@ def test_marts_hold_only_what_their_tables_need(spark, small_dir):
     with gold.held_for(lines, [gold.STATUS]) as held:
         assert set(held.columns) == {"SalesOrderID", "SalesOrderDetailID", "Status", "StatusDescription", "PersonType", "OrderTime",
                                      "batch_id"}
+
+
+def test_erasure_leaves_rows_where_they_are(spark):
+    threshold = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(threshold)
+    spark.conf.set(threshold, "-1")
+    try:
+        rows = spark.createDataFrame([(1, "a"), (2, "b"), (None, "c")], "CustomerID bigint, LastName string")
+        erased = erasure.erase(rows, spark.createDataFrame([(2,)], "CustomerID bigint"))
+        assert "hashpartitioning" not in erased._jdf.queryExecution().toString()
+        assert {tuple(row) for row in erased.collect()} == {(1, "a"), (2, None), (None, "c")}
+    finally:
+        spark.conf.set(threshold, before)
