@@ -86,3 +86,13 @@ def test_erasure_leaves_rows_where_they_are(spark):
         assert {tuple(row) for row in erased.collect()} == {(1, "a"), (2, None), (None, "c")}
     finally:
         spark.conf.set(threshold, before)
+
+
+def test_marts_read_documents_of_first_lines_alone(spark, small_dir):
+    lines = silver.enrich_unread(open_lines(spark, small_dir))
+    assert _shuffles(silver.split(lines)["B2B"], "Demographics") == 1
+    rows = {seg: next(s for s in gold.MARTS[seg] if s.name == "Dim_Customer").build(part) for seg, part in silver.split(lines).items()}
+    read = silver.split(silver.enrich(silver.flatten(open_lines(spark, small_dir))))
+    for seg, part in read.items():
+        expected = next(s for s in gold.MARTS[seg] if s.name == "Dim_Customer").build(part)
+        assert sorted(map(str, rows[seg].collect())) == sorted(map(str, expected.collect()))
