@@ -3,11 +3,14 @@
 import glob
 import os
 import re
+from functools import reduce
 
 import pyarrow.parquet as pq
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from ordermart.operators.versions import side_by_side
-from ordermart.plans import bronze, erasure, gold, quality, silver
+from ordermart.plans import bronze, erasure, gold, quality, restate, silver
 from ordermart.plans.lines import open_lines, read_extract_table
 from ordermart.sources.extract import table_path
 from ordermart.sources.tables import merge_keyed, stage_and_replace
@@ -88,6 +91,28 @@ def test_erasure_leaves_rows_where_they_are(spark):
         spark.conf.set(threshold, before)
 
 
+def test_runs_without_resent_rows_are_landed_where_they_are(spark, small_dir):
+    landing = read_extract_table(spark, small_dir).withColumn("resent", F.lit(False)).where("batch_id is not null")
+    later = landing.limit(5).withColumn("batch_id", F.lit(10**6).cast("long")).withColumn("resent", F.lit(True)).localCheckpoint()
+    threshold = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(threshold)
+    spark.conf.set(threshold, "-1")
+    try:
+        landed = restate.one_landing(landing.unionByName(later))
+        assert "Exchange" not in landed._jdf.queryExecution().toString()
+        assert landed.count() == landing.count() + 5
+    finally:
+        spark.conf.set(threshold, before)
+
+
+def test_a_resent_line_replaces_its_run_and_no_other(spark, small_dir):
+    first = read_extract_table(spark, small_dir).limit(1).localCheckpoint()
+    rows = [first.withColumns({"batch_id": F.lit(run).cast("long"), "OrderQty": F.lit(quantity), "resent": F.lit(resent)})
+            for run, quantity, resent in [(1, 10, False), (2, 20, False), (2, 21, True), (3, 30, True)]]
+    landed = restate.one_landing(reduce(DataFrame.unionByName, rows))
+    assert sorted((r["batch_id"], r["OrderQty"]) for r in landed.collect()) == [(1, 10), (2, 21), (3, 30)]
+
+
 def test_marts_read_documents_of_first_lines_alone(spark, small_dir):
     lines = silver.enrich_unread(open_lines(spark, small_dir))
     assert _shuffles(silver.split(lines)["B2B"], "Demographics") == 1
