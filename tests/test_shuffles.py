@@ -29,6 +29,21 @@ def test_document_fields_join_lines_where_they_are(spark, small_dir):
     assert _shuffles(silver.flatten(open_lines(spark, small_dir)), "Comment") == 1
 
 
+def test_documents_travel_with_their_lines_alone(spark, small_dir):
+    assert _shuffles(silver.flatten(open_lines(spark, small_dir)), "Demographics") == 1
+
+
+def test_lines_of_an_order_keep_their_own_documents(spark):
+    # Documents made up for the test: one order has two customers' documents, a line without any, and a line that came twice.
+    doc = "<a><Education>{}</Education></a>"
+    rows = [(1, 1, doc.format("x")), (1, 2, doc.format("y")), (1, 3, None), (1, 4, doc.format("x")), (1, 4, doc.format("x")),
+            (2, 1, doc.format("z")), (None, 1, doc.format("w"))]
+    lines = spark.createDataFrame(rows, "SalesOrderID bigint, SalesOrderDetailID bigint, Demographics string")
+    found = silver.with_document_fields(lines, contact=False).select("SalesOrderID", "SalesOrderDetailID", "Education").collect()
+    expected = [(1, 1, "x"), (1, 2, "y"), (1, 3, None), (1, 4, "x"), (1, 4, "x"), (2, 1, "z"), (None, 1, "w")]
+    assert sorted(map(str, map(tuple, found))) == sorted(map(str, expected))
+
+
 def test_versions_are_compared_where_they_are(spark, small_dir):
     assert _shuffles(quality.line_version_changes(read_extract_table(spark, small_dir)), "SalesOrderID") == 1
 
