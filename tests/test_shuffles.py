@@ -33,6 +33,13 @@ def test_documents_travel_with_their_lines_alone(spark, small_dir):
     assert _shuffles(silver.flatten(open_lines(spark, small_dir)), "Demographics") == 1
 
 
+def test_stored_lines_are_flattened_where_they_are(spark, small_dir):
+    lines = open_lines(spark, small_dir).localCheckpoint()
+    flat = silver.flatten(lines, group=None)
+    assert "Exchange" not in flat._jdf.queryExecution().toString()
+    assert sorted(map(str, flat.collect())) == sorted(map(str, silver.flatten(lines).collect()))
+
+
 def test_lines_of_an_order_keep_their_own_documents(spark):
     # Documents made up for the test: one order has two customers' documents, a line without any, and a line that came twice.
     doc = "<a><Education>{}</Education></a>"
