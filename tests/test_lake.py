@@ -6,7 +6,7 @@ import duckdb
 import pytest
 from pyspark.sql import functions as F
 
-from ordermart.plans import bronze, catalog, erasure, gold, refresh, restate
+from ordermart.plans import bronze, catalog, erasure, gold, refresh, restate, silver
 from ordermart.rules import LINE_KEY
 from ordermart.sources import tables
 from ordermart.sources.extract import LandedSchemaMismatch, read_source
@@ -143,7 +143,7 @@ def test_one_bad_file_among_good_ones_is_refused_and_known_files_stay_closed(spa
 
 def test_a_load_looks_for_keys_only_in_the_blocks_it_has_lines_of(spark, small_dir, scratch, monkeypatch):
     extract = read_source(spark, small_dir, "order_extract")
-    segment = refresh.split(refresh.enrich(refresh.flatten(extract.dropDuplicates(LINE_KEY), documents=False)))["B2B"]
+    segment = silver.split(silver.enrich(silver.flatten(extract.dropDuplicates(LINE_KEY), documents=False)))["B2B"]
     spec = gold.MARTS["B2B"][-1]
     gold.load_table(spark, segment, scratch, spec, block_size=20)
     plans = []
